@@ -8,6 +8,10 @@ whole-stage code generation; no Python runs per row.
 The iteration converges quadratically except for nearly antipodal points, where it
 may not converge at all. ``geodesic_solution`` returns the last change of the
 longitude difference so that such pairs can be flagged and checked.
+
+Filter on the distance or the residual only after an aggregate, window or
+checkpoint: Catalyst pushes a plain filter down through the projections by inlining
+them, which multiplies the unrolled expression.
 """
 
 from __future__ import annotations

@@ -118,3 +118,120 @@ SELECT p.line_ref, p.direction_ref, p.origin_ref, p.origin_name, p.destination_r
   stats.speed_max_mph, stats.speed_med_mph, stats.speed_mean_mph
 FROM stats JOIN p ON p.journey_date_line_ref = stats.journey_date_line_ref AND p.seq = 1
 """
+
+_DEDUP = """
+SELECT * FROM (SELECT *, date_trunc('hour', timezone('UTC', origin_aimed_departure_time)) AS hour_utc
+               FROM bus_location)
+QUALIFY row_number() OVER (
+  PARTITION BY hour_utc, timestamp, line_ref, direction_ref, vehicle_lat, vehicle_lon, vehicle_bearing
+  ORDER BY id) = 1"""
+
+# Each report's departure hour.
+DEPARTURE_HOUR_SQL = """
+SELECT id, origin_aimed_departure_time,
+  timezone('UTC', date_trunc('hour', timezone('UTC', origin_aimed_departure_time))) AS hour
+FROM bus_location
+"""
+
+# 'yyyy-MM-dd_<journey ref>' per report.
+VEHICLE_JOURNEY_DATE_KEY_SQL = """
+SELECT id, strftime(timezone('UTC', origin_aimed_departure_time), '%Y-%m-%d') || '_'
+  || vehicle_journey_ref AS vehicle_journey_date_ref
+FROM bus_location
+"""
+
+# The journey key per report.
+JOURNEY_KEY_SQL = """
+SELECT id, operator_ref || '_' || strftime(timezone('UTC', origin_aimed_departure_time), '%Y-%m-%dT%H:%M')
+  || CAST(CAST(epoch(origin_aimed_departure_time) AS BIGINT) AS VARCHAR)
+  || '_' || line_ref || '_' || vehicle_journey_ref AS journey_date_line_ref
+FROM bus_location
+"""
+
+# Lowest-id survivor of each group of equal reports within a departure hour.
+DEDUP_REPORTS_SQL = f"""
+SELECT * EXCLUDE (hour_utc), timezone('UTC', hour_utc) AS hour FROM ({_DEDUP})
+"""
+
+# Reports per journey key after duplicate removal.
+JOURNEY_REPORT_COUNTS_SQL = f"""
+WITH d AS ({_DEDUP}),
+k AS (
+  SELECT operator_ref || '_' || strftime(timezone('UTC', origin_aimed_departure_time), '%Y-%m-%dT%H:%M')
+    || CAST(CAST(epoch(origin_aimed_departure_time) AS BIGINT) AS VARCHAR)
+    || '_' || line_ref || '_' || vehicle_journey_ref AS journey_date_line_ref FROM d)
+SELECT journey_date_line_ref, count(*) AS num_reports FROM k
+WHERE journey_date_line_ref IS NOT NULL GROUP BY journey_date_line_ref
+"""
+
+# Reports kept for measuring: keyed journeys with at least two reports.
+SHORT_JOURNEY_FILTER_SQL = f"""
+SELECT id, journey_date_line_ref FROM ({PREPROCESS_LOCATIONS_SQL})
+"""
+
+# Position of each kept report within its journey.
+REPORT_ORDERING_SQL = f"""
+SELECT id, journey_date_line_ref, timestamp, seq FROM ({PREPROCESS_LOCATIONS_SQL})
+"""
+
+_PAIRS = f"""
+SELECT journey_date_line_ref, seq, lag(id) OVER w AS prev_id, id,
+  lag(timestamp) OVER w AS prev_timestamp, timestamp,
+  lag(vehicle_lat) OVER w AS prev_lat, lag(vehicle_lon) OVER w AS prev_lon,
+  vehicle_lat AS lat, vehicle_lon AS lon
+FROM ({PREPROCESS_LOCATIONS_SQL})
+WINDOW w AS (PARTITION BY journey_date_line_ref ORDER BY seq)"""
+
+# Each kept report beside the one before it, zero-time pairs included.
+CONSECUTIVE_PAIRS_SQL = f"""
+SELECT * FROM ({_PAIRS}) WHERE seq >= 2
+"""
+
+# Pairs with elapsed time, in hours.
+ZERO_DURATION_FILTER_SQL = f"""
+SELECT journey_date_line_ref, seq, prev_id, id,
+  (epoch_us(timestamp) - epoch_us(prev_timestamp)) / 3.6e9 AS time_hrs
+FROM ({_PAIRS}) WHERE seq >= 2 AND timestamp <> prev_timestamp
+"""
+
+# Geodesic miles of every consecutive pair.
+SEGMENT_DISTANCE_SQL = f"""
+WITH s AS (
+  SELECT journey_date_line_ref, seq, prev_lat AS lat1, prev_lon AS lon1, lat AS lat2, lon AS lon2
+  FROM ({_PAIRS}) WHERE seq >= 2),
+{_vincenty_ctes("s", "journey_date_line_ref, seq")}
+SELECT journey_date_line_ref, seq, dist AS dist_miles FROM geo
+"""
+
+# Segment time, distance, speed and the stationary flag.
+SEGMENT_SPEED_SQL = f"""
+SELECT journey_date_line_ref, seq, time AS time_hrs, dist AS dist_miles, speed AS speed_mph,
+  speed < 1.0 AS stationary
+FROM ({JOURNEY_SEGMENTS_SQL})
+"""
+
+# Stationary and total segment counts per journey.
+STATIONARY_COUNTS_SQL = f"""
+SELECT journey_date_line_ref, count(*) FILTER (WHERE speed < 1.0) AS num_points_stationary,
+  count(*) AS num_points
+FROM ({JOURNEY_SEGMENTS_SQL}) GROUP BY journey_date_line_ref
+"""
+
+# The fourteen statistics per journey.
+JOURNEY_STATS_SQL = f"""
+SELECT journey_date_line_ref,
+  count(*) FILTER (WHERE speed < 1.0) AS num_points_stationary, count(*) AS num_points,
+  sum(time) AS time_total_hrs, median(time) AS time_intv_med, avg(time) AS time_intv_mean,
+  min(time) AS time_intv_min, max(time) AS time_intv_max,
+  sum(dist) AS dist_total_miles, median(dist) AS dist_intv_med_miles, avg(dist) AS dist_intv_mean_miles,
+  min(speed) AS speed_min_mph, max(speed) AS speed_max_mph, median(speed) AS speed_med_mph,
+  avg(speed) AS speed_mean_mph
+FROM ({JOURNEY_SEGMENTS_SQL}) GROUP BY journey_date_line_ref
+"""
+
+# Descriptive columns from each journey's first kept report.
+JOURNEY_METADATA_SQL = f"""
+SELECT journey_date_line_ref, line_ref, direction_ref, origin_ref, origin_name, destination_ref,
+  destination_name, hour, vehicle_journey_date_ref, vehicle_ref
+FROM ({PREPROCESS_LOCATIONS_SQL}) WHERE seq = 1
+"""

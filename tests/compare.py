@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -26,7 +27,9 @@ def _norm(v):
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
     if hasattr(v, "item"):
-        return v.item()
+        v = v.item()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime.combine(v, dt.time())
     return v
 
 
