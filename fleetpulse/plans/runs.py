@@ -22,7 +22,7 @@ from fleetpulse.operators import reports as rp
 from fleetpulse.operators import snapshot as snap
 from fleetpulse.plans import reporting, summarise
 from fleetpulse.plans.ingest import ingest_polls
-from fleetpulse.schemas import LOCATION_NAMES, STORED_SUMMARY_NAMES
+from fleetpulse.schemas import LOCATION_COLUMNS, LOCATION_NAMES, STORED_SUMMARY_NAMES
 from fleetpulse.session import ensure_utc, scratch_dir
 from fleetpulse.sources import history as hist
 from fleetpulse.sources import siri
@@ -53,6 +53,16 @@ def stored_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "journey_summary")).select(*STORED_SUMMARY_NAMES)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A job's output table, or no rows when the job wrote none."""
+    if hist.path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+LOCATION_DDL = ", ".join(f"{n} {t.simpleString()}" for n, t in LOCATION_COLUMNS)
+
+
 def poll_landing(data_dir: str) -> str:
     """The poll table as a file-stream source (a one-file glob)."""
     return f"{data_dir.rstrip('/')}/[f]eed_polls.parquet"
@@ -113,7 +123,7 @@ def run_stream_ingest_history(spark, data_dir):
         q.awaitTermination()
     finally:
         q.stop()
-    return spark.read.parquet(f"{work}/history").select(*LOCATION_NAMES)
+    return read_or_empty(spark, f"{work}/history", LOCATION_DDL)
 
 
 def run_stream_latest_snapshot(spark, data_dir):
@@ -126,8 +136,8 @@ def run_stream_latest_snapshot(spark, data_dir):
         q.awaitTermination()
     finally:
         q.stop()
-    return spark.read.parquet(f"{work}/latest").select(
-        "operator_code", "poll_seq", "polled_at", "snapshot")
+    return read_or_empty(spark, f"{work}/latest", "operator_code string, poll_seq bigint, "
+                         "polled_at timestamp, snapshot string")
 
 
 def run_stream_throttled_publish(spark, data_dir, n: int = 3):
@@ -140,8 +150,8 @@ def run_stream_throttled_publish(spark, data_dir, n: int = 3):
         q.awaitTermination()
     finally:
         q.stop()
-    return spark.read.parquet(f"{work}/publications").select(
-        "operator_code", "publish_number", "poll_seq", "snapshot")
+    return read_or_empty(spark, f"{work}/publications", "operator_code string, "
+                         "publish_number bigint, poll_seq bigint, snapshot string")
 
 
 def run_compressed_json_publish(spark, data_dir):
