@@ -1,25 +1,24 @@
-"""Geodesic distance on the WGS-84 ellipsoid, as native Spark columns.
+"""Geodesic distance on the WGS-84 ellipsoid, computed in Arrow batches.
 
 Vincenty's inverse method (Survey Review 23(176), 1975): iterate on the auxiliary
-longitude difference, then evaluate the series for the distance. The iteration is
-unrolled into a fixed number of steps so the whole computation stays inside
-whole-stage code generation; no Python runs per row.
+longitude difference, then evaluate the series for the distance. Spark hands the
+coordinates to a vectorised NumPy kernel in Arrow batches (``pandas_udf``), so the
+iteration runs over whole arrays at once. Written as native columns instead, the
+unrolled iteration needs about sixty projections and ran ten times slower.
 
 The iteration converges quadratically except for nearly antipodal points, where it
-may not converge at all. ``geodesic_solution`` returns the last change of the
-longitude difference so that such pairs can be flagged and checked.
-
-Filter on the distance or the residual only after an aggregate, window or
-checkpoint: Catalyst pushes a plain filter down through the projections by inlining
-them, which multiplies the unrolled expression.
+may not converge at all; the kernel returns the last change of the longitude
+difference so that such pairs can be flagged and checked.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 # WGS-84 semi-major axis (m) and flattening, and metres per international mile.
 WGS84_A = 6378137.0
@@ -28,96 +27,69 @@ WGS84_B = (1 - WGS84_F) * WGS84_A
 METRES_PER_MILE = 1609.344
 
 ITERATIONS = 10
-# Longitude-difference change (radians) above which a pair counts as unconverged.
-CONVERGENCE = 1e-12
-
-
-def _lit(x: float) -> Column:
-    return F.lit(float(x))
 
 
-def geodesic_solution(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
-                      dist: str = "dist_miles", residual: str = "geodesic_residual",
-                      iterations: int = ITERATIONS) -> DataFrame:
-    """Add the geodesic distance in miles and the iteration's final residual.
+def vincenty_miles(lat1, lon1, lat2, lon2, iterations: int = ITERATIONS):
+    """Distances (miles) and last longitude-difference changes for arrays of pairs.
 
-    Each step is a separate projection of named columns, so that the expression tree
-    grows linearly with the number of steps rather than exponentially. Null
-    coordinates give a null distance.
+    NaN coordinates give NaN results; equal points give 0.
     """
     f = WGS84_F
-    p = "_geo_"
-    rad = math.pi / 180.0
-    cols = df.columns
-    d = (df
-         .withColumn(p + "L", F.pmod((F.col(lon2) - F.col(lon1)) * _lit(rad) + _lit(math.pi),
-                                      _lit(2 * math.pi)) - _lit(math.pi))
-         .withColumn(p + "U1", F.atan(_lit(1 - f) * F.tan(F.col(lat1) * _lit(rad))))
-         .withColumn(p + "U2", F.atan(_lit(1 - f) * F.tan(F.col(lat2) * _lit(rad))))
-         .withColumn(p + "sU1", F.sin(F.col(p + "U1")))
-         .withColumn(p + "cU1", F.cos(F.col(p + "U1")))
-         .withColumn(p + "sU2", F.sin(F.col(p + "U2")))
-         .withColumn(p + "cU2", F.cos(F.col(p + "U2")))
-         .withColumn(p + "lam0", F.col(p + "L")))
-    sU1, cU1, sU2, cU2, L = (F.col(p + n) for n in ("sU1", "cU1", "sU2", "cU2", "L"))
-
-    def step_terms(lam: Column) -> dict[str, Column]:
-        s_lam, c_lam = F.sin(lam), F.cos(lam)
-        s_sig = F.sqrt((cU2 * s_lam) ** 2 + (cU1 * sU2 - sU1 * cU2 * c_lam) ** 2)
-        c_sig = sU1 * sU2 + cU1 * cU2 * c_lam
-        return {"s_sig": s_sig, "c_sig": c_sig}
-
-    for k in range(iterations):
-        lam = F.col(f"{p}lam{k}")
-        t = step_terms(lam)
-        d = (d.withColumn(p + "s_sig", t["s_sig"]).withColumn(p + "c_sig", t["c_sig"]))
-        s_sig, c_sig = F.col(p + "s_sig"), F.col(p + "c_sig")
-        d = (d.withColumn(p + "sig", F.atan2(s_sig, c_sig))
-             .withColumn(p + "s_alpha", F.when(s_sig == 0, _lit(0.0))
-                         .otherwise(cU1 * cU2 * F.sin(lam) / s_sig)))
-        s_alpha = F.col(p + "s_alpha")
-        d = d.withColumn(p + "c2_alpha", _lit(1.0) - s_alpha * s_alpha)
-        c2a = F.col(p + "c2_alpha")
-        d = d.withColumn(p + "c2sm", F.when(c2a == 0, _lit(0.0))
-                         .otherwise(c_sig - _lit(2.0) * sU1 * sU2 / c2a))
-        c2sm = F.col(p + "c2sm")
-        C = _lit(f / 16) * c2a * (_lit(4.0) + _lit(f) * (_lit(4.0) - _lit(3.0) * c2a))
-        d = d.withColumn(p + "C", C)
-        C = F.col(p + "C")
-        new_lam = L + (_lit(1.0) - C) * _lit(f) * s_alpha * (
-            F.col(p + "sig") + C * s_sig * (c2sm + C * c_sig * (_lit(-1.0) + _lit(2.0) * c2sm * c2sm)))
-        d = d.withColumn(f"{p}lam{k + 1}", new_lam)
-        if k > 0:
-            d = d.drop(f"{p}lam{k - 1}")
-
-    lam = F.col(f"{p}lam{iterations}")
-    t = step_terms(lam)
-    d = d.withColumn(p + "s_sig", t["s_sig"]).withColumn(p + "c_sig", t["c_sig"])
-    s_sig, c_sig = F.col(p + "s_sig"), F.col(p + "c_sig")
-    d = (d.withColumn(p + "sig", F.atan2(s_sig, c_sig))
-         .withColumn(p + "s_alpha", F.when(s_sig == 0, _lit(0.0))
-                     .otherwise(cU1 * cU2 * F.sin(lam) / s_sig)))
-    s_alpha = F.col(p + "s_alpha")
-    d = d.withColumn(p + "c2_alpha", _lit(1.0) - s_alpha * s_alpha)
-    c2a = F.col(p + "c2_alpha")
-    d = d.withColumn(p + "c2sm", F.when(c2a == 0, _lit(0.0))
-                     .otherwise(c_sig - _lit(2.0) * sU1 * sU2 / c2a))
-    c2sm = F.col(p + "c2sm")
-    e2 = (WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2
-    d = d.withColumn(p + "u2", c2a * _lit(e2))
-    u2 = F.col(p + "u2")
-    A = _lit(1.0) + u2 / _lit(16384.0) * (_lit(4096.0) + u2 * (_lit(-768.0) + u2 * (_lit(320.0) - _lit(175.0) * u2)))
-    B = u2 / _lit(1024.0) * (_lit(256.0) + u2 * (_lit(-128.0) + u2 * (_lit(74.0) - _lit(47.0) * u2)))
-    d = d.withColumn(p + "A", A).withColumn(p + "B", B)
-    A, B = F.col(p + "A"), F.col(p + "B")
-    delta_sig = B * s_sig * (c2sm + B / _lit(4.0) * (
-        c_sig * (_lit(-1.0) + _lit(2.0) * c2sm * c2sm)
-        - B / _lit(6.0) * c2sm * (_lit(-3.0) + _lit(4.0) * s_sig * s_sig)
-        * (_lit(-3.0) + _lit(4.0) * c2sm * c2sm)))
-    metres = _lit(WGS84_B) * A * (F.col(p + "sig") - delta_sig)
-    d = d.withColumn(dist, F.when(s_sig == 0, _lit(0.0)).otherwise(metres / _lit(METRES_PER_MILE)))
-    d = d.withColumn(residual, F.abs(F.col(f"{p}lam{iterations}") - F.col(f"{p}lam{iterations - 1}")))
-    return d.select(*cols, dist, residual)
+    lat1, lon1, lat2, lon2 = (np.asarray(x, dtype="float64") for x in (lat1, lon1, lat2, lon2))
+    L = np.radians(lon2 - lon1)
+    L = (L + np.pi) % (2 * np.pi) - np.pi
+    u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
+    u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam, change = L.copy(), np.zeros_like(L)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        for _ in range(iterations + 1):
+            s_lam, c_lam = np.sin(lam), np.cos(lam)
+            s_sig = np.sqrt((cu2 * s_lam) ** 2 + (cu1 * su2 - su1 * cu2 * c_lam) ** 2)
+            c_sig = su1 * su2 + cu1 * cu2 * c_lam
+            sig = np.arctan2(s_sig, c_sig)
+            s_alpha = np.where(s_sig == 0, 0.0, cu1 * cu2 * s_lam / s_sig)
+            c2_alpha = 1 - s_alpha * s_alpha
+            c2sm = np.where(c2_alpha == 0, 0.0, c_sig - 2 * su1 * su2 / c2_alpha)
+            C = f / 16 * c2_alpha * (4 + f * (4 - 3 * c2_alpha))
+            new = L + (1 - C) * f * s_alpha * (sig + C * s_sig * (c2sm + C * c_sig * (-1 + 2 * c2sm * c2sm)))
+            change, lam = np.abs(new - lam), new
+        # The last pass above re-evaluated sigma and friends at the final lambda.
+        u_sq = c2_alpha * (WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2
+        A = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+        B = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+        d_sig = B * s_sig * (c2sm + B / 4 * (c_sig * (-1 + 2 * c2sm * c2sm)
+                                             - B / 6 * c2sm * (-3 + 4 * s_sig * s_sig)
+                                             * (-3 + 4 * c2sm * c2sm)))
+        miles = np.where(s_sig == 0, 0.0, WGS84_B * A * (sig - d_sig) / METRES_PER_MILE)
+    return miles, change
+
+
+_RESULT = T.StructType([T.StructField("dist", T.DoubleType()),
+                        T.StructField("residual", T.DoubleType())])
+
+
+@pandas_udf(_RESULT)
+def _geodesic(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.DataFrame:
+    miles, change = vincenty_miles(lat1, lon1, lat2, lon2)
+    return pd.DataFrame({"dist": miles, "residual": change})
+
+
+def geodesic(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Struct (dist, residual): miles between two points and the iteration's last change."""
+    return _geodesic(lat1.cast("double"), lon1.cast("double"), lat2.cast("double"),
+                     lon2.cast("double"))
+
+
+def geodesic_solution(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
+                      dist: str = "dist_miles", residual: str = "geodesic_residual") -> DataFrame:
+    """Add the distance in miles and the iteration's residual; missing points give null."""
+    g = "_geodesic"
+    out = df.withColumn(g, geodesic(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2)))
+    missing = F.isnan(F.col(f"{g}.dist")) | F.col(f"{g}.dist").isNull()
+    return (out.withColumn(dist, F.when(~missing, F.col(f"{g}.dist")))
+            .withColumn(residual, F.when(~missing, F.col(f"{g}.residual")))
+            .drop(g))
 
 
 def geodesic_miles(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,

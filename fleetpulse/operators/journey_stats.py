@@ -54,24 +54,37 @@ def summarise_measured(measured: DataFrame, approximate: bool = False,
     else:
         median_of = median_agg
         rows = with_median_ranks(measured, JOURNEY, MEASURES)
+    first = (F.min_by(F.col("_meta"), F.col("seq")) if "_meta" in measured.columns
+             else _first_report(_DESCRIPTIVE))
     agg = (rows.groupBy(*JOURNEY)
-           .agg(_first_report(_DESCRIPTIVE).alias("_first"), *_statistics(median_of))
+           .agg(first.alias("_first"), *_statistics(median_of))
            .where(F.col("num_points") > 0))
     return agg.select(*[F.col(f"_first.{c}").alias(c) if c in _DESCRIPTIVE else F.col(c)
                         for c in SUMMARY_NAMES])
 
 
+def _slim(ordered: DataFrame) -> DataFrame:
+    """Only what the statistics need; descriptive columns ride on the first report only.
+
+    The rows are shuffled once more after the distance is computed, so keeping them
+    narrow keeps that exchange small.
+    """
+    meta = F.when(F.col("seq") == 1, F.struct(*[F.col(c) for c in _DESCRIPTIVE]))
+    return ordered.select(*JOURNEY, "seq", "id", "timestamp", "prev_timestamp", "prev_lat",
+                          "prev_lon", "vehicle_lat", "vehicle_lon", meta.alias("_meta"))
+
+
 def journey_summaries(locations: DataFrame, drop_threshold: int = 2) -> DataFrame:
     """Raw position reports to one row per journey (the stored summary columns)."""
     return summarise_measured(
-        ordered_journeys(locations, drop_threshold).transform(with_segment_measures))
+        _slim(ordered_journeys(locations, drop_threshold)).transform(with_segment_measures))
 
 
 def journey_summaries_approx(locations: DataFrame, drop_threshold: int = 2,
                              accuracy: int = 10000) -> DataFrame:
     """As ``journey_summaries`` with approximate medians for very long journeys."""
     return summarise_measured(
-        ordered_journeys(locations, drop_threshold).transform(with_segment_measures),
+        _slim(ordered_journeys(locations, drop_threshold)).transform(with_segment_measures),
         approximate=True, accuracy=accuracy)
 
 

@@ -81,11 +81,12 @@ def test_approx_medians_within_rank_tolerance(spark):
         assert e.speed_min_mph <= r.speed_med_mph <= e.speed_max_mph
 
 
-def test_plan_has_one_shuffle_and_no_python(spark, sf001):
+def test_plan_shuffles_reports_once_and_segments_once(spark, sf001):
     df = journey_summaries(spark.read.parquet(os.path.join(sf001, "bus_location.parquet")))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1, plan
-    assert "EvalPython" not in plan
+    assert plan.count("Exchange") == 2, plan
+    assert "hashpartitioning(hour" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" in plan
 
 
 @pytest.mark.parametrize("name,function,key", [
