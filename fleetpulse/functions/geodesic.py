@@ -13,8 +13,11 @@ difference so that such pairs can be flagged and checked.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +31,9 @@ METRES_PER_MILE = 1609.344
 
 ITERATIONS = 10
 
+# Ship this module's functions with the tasks, so executors need not import the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def vincenty_miles(lat1, lon1, lat2, lon2, iterations: int = ITERATIONS):
     """Distances (miles) and last longitude-difference changes for arrays of pairs.

@@ -45,7 +45,7 @@ def locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polls(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return spark.read.parquet(table_path(data_dir, "feed_polls"))
+    return siri.read_polls(spark, table_path(data_dir, "feed_polls"))
 
 
 def stored_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def run_stream_ingest_history(spark, data_dir):
     q = stream_ingest.start_history_ingest(
         spark, poll_landing(data_dir), [table_path(data_dir, "bus_location")],
         f"{work}/history", f"{work}/ingest_log", f"{work}/quarantine", f"{work}/checkpoint",
-        available_now=True)
+        available_now=True, parallelism=spark.sparkContext.defaultParallelism)
     try:
         q.awaitTermination()
     finally:
@@ -131,7 +131,8 @@ def run_stream_latest_snapshot(spark, data_dir):
     work = scratch_dir(spark, "stream-snapshot")
     q = stream_snap.start_latest_snapshot(spark, poll_landing(data_dir), f"{work}/latest",
                                           f"{work}/published", f"{work}/checkpoint",
-                                          available_now=True)
+                                          available_now=True,
+                                          parallelism=spark.sparkContext.defaultParallelism)
     try:
         q.awaitTermination()
     finally:
@@ -145,7 +146,8 @@ def run_stream_throttled_publish(spark, data_dir, n: int = 3):
     work = scratch_dir(spark, "stream-throttled")
     q = stream_snap.start_throttled_publish(spark, poll_landing(data_dir), f"{work}/publications",
                                             f"{work}/published", f"{work}/checkpoint", n=n,
-                                            available_now=True)
+                                            available_now=True,
+                                            parallelism=spark.sparkContext.defaultParallelism)
     try:
         q.awaitTermination()
     finally:

@@ -103,15 +103,15 @@ def _differs(a: Column, b: Column, is_double: bool) -> Column:
     return ~a.eqNullSafe(b)
 
 
-def stale_days(stored: DataFrame, history: DataFrame) -> DataFrame:
-    """Per complete departure day: how stored summaries differ from recomputed ones."""
+def stale_days(stored: DataFrame, history: DataFrame,
+               computed: DataFrame | None = None) -> DataFrame:
+    """Per complete departure day: how stored summaries differ from recomputed ones.
+
+    ``computed`` may pass summaries already computed for the complete days.
+    """
     days = complete_departure_days(history)
-    rng = complete_day_range(history)
-    if rng is None:
-        computed = journey_summaries(history.limit(0))
-    else:
-        start, end = (dt.datetime.combine(d, dt.time()) for d in rng)
-        computed = summaries_for_range(history, start, end)
+    if computed is None:
+        computed = summaries_of_complete_days(history)
     c = computed.withColumn("departure_date", F.to_date("hour"))
     s = stored.withColumn("departure_date", F.to_date("hour"))
     day_list = days.select("departure_date")
@@ -139,18 +139,28 @@ def stale_days(stored: DataFrame, history: DataFrame) -> DataFrame:
     return out.withColumn("stale", (F.col("n_missing") + F.col("n_extra") + F.col("n_changed")) > 0)
 
 
+def summaries_of_complete_days(history: DataFrame) -> DataFrame:
+    """Journey summaries of every complete departure day (none when there are none)."""
+    rng = complete_day_range(history)
+    if rng is None:
+        return journey_summaries(history.limit(0))
+    start, end = (dt.datetime.combine(d, dt.time()) for d in rng)
+    return summaries_for_range(history, start, end)
+
+
 def resummarise_stale_days(spark: SparkSession, history_paths: Sequence[str],
                            table: str) -> DataFrame:
-    """Find stale complete days and recompute only those. Returns the findings."""
+    """Find stale complete days and rewrite only those. Returns the findings.
+
+    The summaries are computed once, staged, and serve both the comparison and the
+    rewrite.
+    """
     ensure_utc(spark)
     checkpoint_root(spark)
     history = read_history(spark, history_paths)
-    findings = stale_days(read_summaries(spark, table), history).checkpoint(eager=True)
+    computed = summaries_of_complete_days(history).checkpoint(eager=True)
+    findings = stale_days(read_summaries(spark, table), history, computed).checkpoint(eager=True)
     stale = [r[0] for r in findings.where("stale").select("departure_date").collect()]
     if stale:
-        lo = dt.datetime.combine(min(stale), dt.time())
-        hi = dt.datetime.combine(max(stale) + dt.timedelta(days=1), dt.time())
-        scan = location_range_scan(history, lo, hi).where(
-            F.to_date(DEPARTURE).isin(stale))
-        replace_days(spark, table, journey_summaries(scan), stale)
+        replace_days(spark, table, computed, stale)
     return findings

@@ -19,25 +19,31 @@ from fleetpulse.plans.ingest import ingest_polls
 from fleetpulse.schemas import FEED_POLLS
 
 
-def poll_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed poll files (Parquet rows of the poll table) as a stream."""
+def poll_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
+                parallelism: int | None = None) -> DataFrame:
+    """Landed poll files (Parquet rows of the poll table) as a stream.
+
+    ``parallelism`` redistributes each micro-batch before parsing, for landings of
+    few large files; leave it unset when every trigger brings many files.
+    """
     reader = spark.readStream.schema(FEED_POLLS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing)
+    df = reader.parquet(landing)
+    return df.repartition(parallelism) if parallelism else df
 
 
 def start_history_ingest(spark: SparkSession, landing: str, history_paths: Sequence[str],
                          append_path: str, log_path: str, quarantine_path: str,
                          checkpoint: str, available_now: bool = False,
                          processing_time: str = "60 seconds",
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None,
+                         parallelism: int | None = None) -> StreamingQuery:
     """Start the ingestion stream; ``available_now`` drains what has landed and stops."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        ingest_polls(spark, df.orderBy("poll_seq"), history_paths, append_path, log_path,
-                     quarantine_path)
+        ingest_polls(spark, df, history_paths, append_path, log_path, quarantine_path)
 
-    writer = (poll_stream(spark, landing, max_files_per_trigger).writeStream
+    writer = (poll_stream(spark, landing, max_files_per_trigger, parallelism).writeStream
               .foreachBatch(batch).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time)
