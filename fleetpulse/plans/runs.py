@@ -55,8 +55,9 @@ def stored_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A job's output table, or no rows when the job wrote none."""
+    names = [c.split()[0] for c in schema.split(",")]
     if hist.path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*names)
     return spark.createDataFrame([], schema)
 
 
