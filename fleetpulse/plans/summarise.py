@@ -125,17 +125,23 @@ def stale_days(stored: DataFrame, history: DataFrame,
     for col in SUMMARY_NAMES:
         changed = changed | _differs(F.col(f"s.{col}"), F.col(f"c.{col}"), types[col] == "double")
     has_s, has_c = F.col("s.id").isNotNull(), F.col(f"c.{KEY}").isNotNull()
-    counts = (joined.select(
+    matched = (joined.select(
         F.coalesce("s.departure_date", "c.departure_date").alias("departure_date"),
-        has_s.alias("has_s"), has_c.alias("has_c"), (has_s & has_c & changed).alias("chg"))
+        has_s.alias("has_s"), has_c.alias("has_c"),
+        F.when(has_s & has_c & changed, F.col(f"c.{KEY}")).alias("changed_key"))
         .groupBy("departure_date").agg(
-            F.count_if("has_s").alias("n_stored"), F.count_if("has_c").alias("n_computed"),
             F.count_if(F.col("has_c") & ~F.col("has_s")).alias("n_missing"),
             F.count_if(F.col("has_s") & ~F.col("has_c")).alias("n_extra"),
-            F.count_if("chg").alias("n_changed")))
+            F.count_distinct("changed_key").alias("n_changed")))
+    sizes = (s.groupBy("departure_date").agg(F.count(F.lit(1)).alias("n_stored"))
+             .join(c.groupBy("departure_date").agg(F.count(F.lit(1)).alias("n_computed")),
+                   "departure_date", "full_outer"))
+    counts = sizes.join(matched, "departure_date", "full_outer")
     out = days.select("departure_date").join(counts, "departure_date", "left")
     for n in ("n_stored", "n_computed", "n_missing", "n_extra", "n_changed"):
         out = out.withColumn(n, F.coalesce(F.col(n), F.lit(0)).cast("long"))
+    out = out.select("departure_date", "n_stored", "n_computed", "n_missing", "n_extra",
+                     "n_changed")
     return out.withColumn("stale", (F.col("n_missing") + F.col("n_extra") + F.col("n_changed")) > 0)
 
 
