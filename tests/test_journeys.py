@@ -104,3 +104,16 @@ def test_against_reference_sql(spark, name, function, key, folder):
         pytest.skip(f"no {folder} tables")
     expected = duckdb_frame(getattr(journey_sql, name), {"bus_location": path})
     assert_same_rows(function(spark.read.parquet(path)), expected, key)
+
+
+def test_range_equals_union_of_its_hours(spark):
+    import datetime as dt
+
+    from fleetpulse.plans.summarise import summaries_for_range
+
+    df = locations_df(spark, golden_rows())
+    whole = summaries_for_range(df, dt.datetime(2024, 1, 15, 8), dt.datetime(2024, 1, 15, 10))
+    parts = [summaries_for_range(df, dt.datetime(2024, 1, 15, h), dt.datetime(2024, 1, 15, h + 1))
+             for h in (8, 9)]
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, parts[0].union(parts[1]).collect()))
+    assert whole.count() == 3
