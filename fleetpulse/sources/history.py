@@ -97,14 +97,33 @@ def _next_id(spark: SparkSession, history_paths: Sequence[str], log_path: str) -
     return 1 if row[0] is None else int(row[0]) + 1
 
 
+def _already_appended(spark: SparkSession, reports: DataFrame, append_path: str) -> DataFrame | None:
+    """poll_seq values whose rows already sit in the append folder.
+
+    Appended rows carry their poll_seq, so a batch replayed after a failure between
+    the history append and the log write is recognised. Only the departure-date
+    partitions of the batch are read.
+    """
+    if not path_exists(spark, append_path):
+        return None
+    dates = [r[0] for r in reports.select(F.to_date(F.col(DEPARTURE)).alias("d"))
+             .distinct().collect()]
+    real = [d for d in dates if d is not None]
+    cond = F.col("departure_date").isin(real) if real else F.lit(False)
+    if len(real) < len(dates):
+        cond = cond | F.col("departure_date").isNull()
+    return spark.read.parquet(append_path).where(cond).select("poll_seq").distinct()
+
+
 def append_reports(spark: SparkSession, reports: DataFrame, history_paths: Sequence[str],
                    append_path: str, log_path: str, polls: DataFrame | None = None) -> DataFrame:
     """Append typed reports (with ``poll_seq`` and ``position``) to the history.
 
     ``polls`` lists every poll_seq of the batch, including polls that gave no valid
     report, so that all of them are logged; it defaults to the reports' polls.
-    Polls already in the ingest log are skipped. Returns the appended rows with
-    their ids, read back from a checkpoint, so the caller sees what was written.
+    Polls already in the ingest log, or already in the history, are skipped.
+    Returns the appended rows with their ids, read back from a checkpoint, so the
+    caller sees what was written.
     """
     ensure_utc(spark)
     checkpoint_root(spark)
@@ -115,6 +134,9 @@ def append_reports(spark: SparkSession, reports: DataFrame, history_paths: Seque
         done = spark.read.parquet(log_path).select("poll_seq")
         reports = reports.join(done, "poll_seq", "left_anti")
         polls = polls.join(done, "poll_seq", "left_anti")
+    present = _already_appended(spark, reports, append_path)
+    if present is not None:
+        reports = reports.join(present, "poll_seq", "left_anti")
     base = _next_id(spark, list(history_paths) + [append_path], log_path)
     first = reports.agg(F.min("poll_seq")).first()[0]
     rows = reports.withColumn(
@@ -122,7 +144,7 @@ def append_reports(spark: SparkSession, reports: DataFrame, history_paths: Seque
         * F.lit(POLL_ID_STRIDE) + F.col("position"))
     staged = rows.select("poll_seq", *LOCATION_NAMES).checkpoint(eager=True)
     if first is not None:
-        (staged.drop("poll_seq").withColumn("departure_date", F.to_date(F.col(DEPARTURE)))
+        (staged.withColumn("departure_date", F.to_date(F.col(DEPARTURE)))
          .repartition("departure_date")
          .write.mode("append").partitionBy("departure_date").parquet(append_path))
     log = (polls.join(staged.groupBy("poll_seq").agg(F.count(F.lit(1)).alias("n_appended"),

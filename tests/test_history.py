@@ -44,3 +44,15 @@ def test_range_scan_prunes_departure_partitions(spark, workdir):
     assert sorted(r.id for r in scan.collect()) == [7, 8, 9, 10, 11]
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(departure_date" in plan
+
+
+def test_replay_after_lost_log_appends_nothing(spark, workdir):
+    import shutil
+
+    hist, log, quar = (os.path.join(workdir, n) for n in ("hist", "log", "quar"))
+    polls = polls_df(spark, _docs())
+    first = ingest_polls(spark, polls, [], hist, log, quar).count()
+    # The log of that run is lost, as if the job had died before writing it.
+    shutil.rmtree(log)
+    assert ingest_polls(spark, polls, [], hist, log, quar).count() == 0
+    assert read_history(spark, [hist]).count() == first
