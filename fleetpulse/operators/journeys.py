@@ -55,9 +55,13 @@ def with_journey_keys(df: DataFrame) -> DataFrame:
 
 
 def journey_report_counts(keyed: DataFrame) -> DataFrame:
-    """Reports per non-null journey key (partial aggregation before the shuffle)."""
-    return (keyed.where(F.col(KEY).isNotNull()).groupBy(KEY)
-            .agg(F.count(F.lit(1)).alias("num_reports")))
+    """Reports per non-null journey key.
+
+    Grouping includes the journey cell, which the key determines, so a keyed frame
+    that is already partitioned on the cell is counted without another shuffle.
+    """
+    return (keyed.where(F.col(KEY).isNotNull()).groupBy(*JOURNEY)
+            .agg(F.count(F.lit(1)).alias("num_reports")).select(KEY, "num_reports"))
 
 
 def ordered_journeys(locations: DataFrame, drop_threshold: int = 2) -> DataFrame:
