@@ -73,7 +73,11 @@ def ordered_journeys(locations: DataFrame, drop_threshold: int = 2) -> DataFrame
     report's ``prev_id``, ``prev_timestamp``, ``prev_lat``, ``prev_lon``. Count,
     rank and lag share one window, so they cost one sort.
     """
-    keyed = (locations.transform(with_departure_hour).transform(co_partition)
+    # A null departure or line nulls both the duplicate group's hour/line and every
+    # journey key in it, so such reports can never be summarised: drop them before the
+    # shuffle (the filter reaches the scan) instead of piling them into a few cells.
+    usable = locations.where(F.col(DEPARTURE).isNotNull() & F.col("line_ref").isNotNull())
+    keyed = (usable.transform(with_departure_hour).transform(co_partition)
              .transform(dedup_reports).transform(with_journey_keys)
              .where(F.col(KEY).isNotNull()))
     w = Window.partitionBy(*JOURNEY).orderBy(F.col("timestamp").asc_nulls_last(), "id")
