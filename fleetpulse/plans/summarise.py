@@ -118,21 +118,29 @@ def stale_days(stored: DataFrame, history: DataFrame,
     c = c.join(day_list, "departure_date", "left_semi")
     s = s.join(day_list, "departure_date", "left_semi")
     types = dict(stored.dtypes)
-    joined = s.alias("s").join(
+    # Stored rows without a key are always extra; keep them out of the join so they
+    # do not all hash to one partition.
+    keyed = s.where(F.col(KEY).isNotNull())
+    joined = keyed.alias("s").join(
         c.alias("c"), (F.col("s.departure_date") == F.col("c.departure_date"))
         & (F.col(f"s.{KEY}") == F.col(f"c.{KEY}")), "full_outer")
     changed = F.lit(False)
     for col in SUMMARY_NAMES:
         changed = changed | _differs(F.col(f"s.{col}"), F.col(f"c.{col}"), types[col] == "double")
     has_s, has_c = F.col("s.id").isNotNull(), F.col(f"c.{KEY}").isNotNull()
+    keyless = (s.where(F.col(KEY).isNull()).groupBy("departure_date")
+               .agg(F.count(F.lit(1)).alias("n_keyless")))
     matched = (joined.select(
         F.coalesce("s.departure_date", "c.departure_date").alias("departure_date"),
         has_s.alias("has_s"), has_c.alias("has_c"),
         F.when(has_s & has_c & changed, F.col(f"c.{KEY}")).alias("changed_key"))
         .groupBy("departure_date").agg(
             F.count_if(F.col("has_c") & ~F.col("has_s")).alias("n_missing"),
-            F.count_if(F.col("has_s") & ~F.col("has_c")).alias("n_extra"),
-            F.count_distinct("changed_key").alias("n_changed")))
+            F.count_if(F.col("has_s") & ~F.col("has_c")).alias("n_extra_keyed"),
+            F.count_distinct("changed_key").alias("n_changed"))
+        .join(keyless, "departure_date", "full_outer")
+        .withColumn("n_extra", F.coalesce("n_extra_keyed", F.lit(0))
+                    + F.coalesce("n_keyless", F.lit(0))))
     sizes = (s.groupBy("departure_date").agg(F.count(F.lit(1)).alias("n_stored"))
              .join(c.groupBy("departure_date").agg(F.count(F.lit(1)).alias("n_computed")),
                    "departure_date", "full_outer"))

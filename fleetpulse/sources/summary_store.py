@@ -116,7 +116,12 @@ def upsert_summaries(spark: SparkSession, path: str, new: DataFrame) -> None:
     dates = sorted({d for d in dates if d is not None}) + [None]
     keys = (new.select(KEY).where(F.col(KEY).isNotNull()).distinct()
             .withColumn("_new_key", F.lit(True)))
-    affected = _on_dates(read_summaries(spark, path), dates).join(keys, KEY, "left")
+    on_dates = _on_dates(read_summaries(spark, path), dates)
+    # Rows without a key never match; keep them out of the join so they do not all
+    # hash to one partition.
+    affected = (on_dates.where(F.col(KEY).isNotNull()).join(keys, KEY, "left")
+                .unionByName(on_dates.where(F.col(KEY).isNull())
+                             .withColumn("_new_key", F.lit(None).cast("boolean"))))
     _rewrite(spark, path, new, affected, F.col("_new_key").isNotNull(), dates)
 
 
