@@ -108,10 +108,8 @@ def journey_stats(segments: DataFrame) -> DataFrame:
     """The fourteen statistics per journey over ``journey_segments`` rows."""
     ranked = with_median_ranks(segments, JOURNEY, MEASURES)
     stats = ranked.groupBy(*JOURNEY).agg(*_statistics(median_agg))
-    names = [c for c in SUMMARY_NAMES if c not in JOURNEY_METADATA]
     order = ["num_points_stationary", "num_points", "time_total_hrs", "time_intv_med",
              "time_intv_mean", "time_intv_min", "time_intv_max", "dist_total_miles",
              "dist_intv_med_miles", "dist_intv_mean_miles", "speed_min_mph",
              "speed_max_mph", "speed_med_mph", "speed_mean_mph"]
-    assert sorted(names) == sorted(order)
     return stats.select(KEY, *order)

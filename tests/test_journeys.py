@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetpulse.operators import journey_sql
 from fleetpulse.operators.journey_stats import (journey_metadata, journey_summaries,
