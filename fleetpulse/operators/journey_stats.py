@@ -74,10 +74,15 @@ def _slim(ordered: DataFrame) -> DataFrame:
                           "prev_lon", "vehicle_lat", "vehicle_lon", meta.alias("_meta"))
 
 
-def journey_summaries(locations: DataFrame, drop_threshold: int = 2) -> DataFrame:
-    """Raw position reports to one row per journey (the stored summary columns)."""
-    return summarise_measured(
-        _slim(ordered_journeys(locations, drop_threshold)).transform(with_segment_measures))
+def journey_summaries(locations: DataFrame, drop_threshold: int = 2,
+                      collapse_copies_early: bool = False) -> DataFrame:
+    """Raw position reports to one row per journey (the stored summary columns).
+
+    ``collapse_copies_early`` trades one more shuffle for removing re-served copies
+    map-side (see ``ordered_journeys``); the result is the same.
+    """
+    ordered = ordered_journeys(locations, drop_threshold, collapse_copies_early)
+    return summarise_measured(_slim(ordered).transform(with_segment_measures))
 
 
 def journey_summaries_approx(locations: DataFrame, drop_threshold: int = 2,

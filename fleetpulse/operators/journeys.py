@@ -64,22 +64,44 @@ def journey_report_counts(keyed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("num_reports")).select(KEY, "num_reports"))
 
 
-def ordered_journeys(locations: DataFrame, drop_threshold: int = 2) -> DataFrame:
+def dedup_reports_early(with_hour: DataFrame) -> DataFrame:
+    """``dedup_reports`` as an aggregate: copies collapse map-side before any shuffle.
+
+    Partial aggregation keeps one report per duplicate group in every input split, so
+    a flood of copies of one report never reaches a single task; the price is that
+    the result is partitioned by the duplicate group, not by the journey cell.
+    """
+    others = [c for c in with_hour.columns if c not in DEDUP_COLUMNS and c != "hour"]
+    return (with_hour.groupBy("hour", *DEDUP_COLUMNS)
+            .agg(F.min_by(F.struct(*others), "id").alias("_kept"))
+            .select(*[F.col(c) for c in with_hour.columns if c in DEDUP_COLUMNS or c == "hour"],
+                    *[F.col(f"_kept.{c}").alias(c) for c in others])
+            .select(*with_hour.columns))
+
+
+def ordered_journeys(locations: DataFrame, drop_threshold: int = 2,
+                     collapse_copies_early: bool = False) -> DataFrame:
     """Deduplicate, key, drop short and keyless journeys, and order each journey.
 
     Reports without a timestamp sort after the timed ones of their journey.
-
     Adds ``hour``, both keys, ``seq`` (1.. in (timestamp, id) order) and the previous
     report's ``prev_id``, ``prev_timestamp``, ``prev_lat``, ``prev_lon``. Count,
     rank and lag share one window, so they cost one sort.
+
+    By default the reports are shuffled once, on the journey cell, and duplicate
+    removal and journey ordering both run on that partitioning. With
+    ``collapse_copies_early`` duplicates are removed by a partially aggregated
+    ``groupBy`` first (see ``dedup_reports_early``) and journeys are shuffled on their
+    key: one more shuffle, for feeds that re-serve reports in floods.
     """
     # A null departure or line nulls both the duplicate group's hour/line and every
     # journey key in it, so such reports can never be summarised: drop them before the
     # shuffle (the filter reaches the scan) instead of piling them into a few cells.
     usable = locations.where(F.col(DEPARTURE).isNotNull() & F.col("line_ref").isNotNull())
-    keyed = (usable.transform(with_departure_hour).transform(co_partition)
-             .transform(dedup_reports).transform(with_journey_keys)
-             .where(F.col(KEY).isNotNull()))
+    hours = usable.transform(with_departure_hour)
+    deduped = (hours.transform(dedup_reports_early) if collapse_copies_early
+               else hours.transform(co_partition).transform(dedup_reports))
+    keyed = deduped.transform(with_journey_keys).where(F.col(KEY).isNotNull())
     w = Window.partitionBy(*JOURNEY).orderBy(F.col("timestamp").asc_nulls_last(), "id")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (keyed

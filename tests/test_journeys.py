@@ -116,3 +116,18 @@ def test_range_equals_union_of_its_hours(spark):
              for h in (8, 9)]
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, parts[0].union(parts[1]).collect()))
     assert whole.count() == 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_collapsing_copies_early_gives_the_same_summaries(spark, folder):
+    from tests.conftest import data_root
+    path = os.path.join(data_root(), folder, "bus_location.parquet")
+    if not os.path.exists(path):
+        pytest.skip(f"no {folder} tables")
+    expected = duckdb_frame(journey_sql.JOURNEY_SUMMARIES_SQL, {"bus_location": path})
+    got = journey_summaries(spark.read.parquet(path), collapse_copies_early=True)
+    assert_same_rows(got, expected, ["journey_date_line_ref"])
+    golden = locations_df(spark, golden_rows())
+    key = lambda r: r.journey_date_line_ref
+    assert sorted(journey_summaries(golden, collapse_copies_early=True).collect(), key=key) == \
+        sorted(journey_summaries(golden).collect(), key=key)
