@@ -11,18 +11,8 @@ from pyspark.sql import functions as F
 from fleetpulse.schemas import LOCATION_NAMES
 from fleetpulse.session import ensure_utc
 from fleetpulse.sources.history import append_reports, path_exists
-from fleetpulse.sources.siri import parsed_polls, scanned_activities, typed_activities
-
-
-def quarantine_rows(parsed: DataFrame) -> DataFrame:
-    """Rejected polls (position null) and invalid activities, with their reasons."""
-    whole = (parsed.where(F.col("reason").isin("malformed", "namespace", "empty"))
-             .select("poll_seq", F.lit(None).cast("int").alias("position"),
-                     "operator_code", "file_name", "reason"))
-    acts = (scanned_activities(parsed).where(F.col("reject_reason").isNotNull())
-            .select("poll_seq", "position", "operator_code", "file_name",
-                    F.col("reject_reason").alias("reason")))
-    return whole.unionByName(acts)
+from fleetpulse.sources.siri import (parsed_polls, rejected_rows, scanned_activities,
+                                     typed_activities)
 
 
 def ingest_polls(spark: SparkSession, polls: DataFrame, history_paths: Sequence[str],
@@ -39,7 +29,7 @@ def ingest_polls(spark: SparkSession, polls: DataFrame, history_paths: Sequence[
                            "left_anti")
     parsed = parsed_polls(polls).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (quarantine_rows(parsed).withColumn("quarantined_at", F.current_timestamp())
+        (rejected_rows(parsed).withColumn("quarantined_at", F.current_timestamp())
          .coalesce(1).write.mode("append").parquet(quarantine_path))
         scanned = scanned_activities(parsed).where(F.col("reject_reason").isNull())
         reports = typed_activities(scanned).select("poll_seq", "position", *[
