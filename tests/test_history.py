@@ -9,6 +9,7 @@ from tests.fixtures import activity_xml, document_xml, golden_rows, locations_df
 
 
 def _docs():
+    """Polls made up for the test, including an error page and a bad bearing."""
     return [document_xml([activity_xml(item="a"), activity_xml(item="b")]),
             document_xml([activity_xml(item="c", bearing=""), activity_xml(item="d")]),
             "<html><body>error</body></html>",

@@ -22,7 +22,8 @@ def _docs(n):
     docs = []
     for i in range(n):
         if i == 2:
-            docs.append("<Siri xmlns='http://www.siri.org.uk/siri'><ServiceDelivery>")  # truncated
+            # A truncated poll, made up for the test.
+            docs.append("<Siri xmlns='http://www.siri.org.uk/siri'><ServiceDelivery>")
         else:
             docs.append(document_xml([activity_xml(item=f"p{i}a"), activity_xml(item=f"p{i}b", bearing="x" if i == 3 else "1")]))
     return docs
