@@ -144,7 +144,7 @@ def append_reports(spark: SparkSession, reports: DataFrame, history_paths: Seque
     staged = rows.select("poll_seq", *LOCATION_NAMES).checkpoint(eager=True)
     if first is not None:
         (staged.withColumn("departure_date", F.to_date(F.col(DEPARTURE)))
-         .repartition("departure_date")
+         .hint("rebalance", "departure_date")
          .write.mode("append").partitionBy("departure_date").parquet(append_path))
     log = (polls.join(staged.groupBy("poll_seq").agg(F.count(F.lit(1)).alias("n_appended"),
                                                       F.max("id").alias("last_id")),

@@ -1,7 +1,8 @@
 """The journey-summary table: Parquet partitioned by ``departure_date``.
 
 Writes touch only the departure dates they concern, so a daily run rewrites one
-day, never the table. Each write is staged through a checkpoint (the shared folder
+day, never the table. Output goes through the ``rebalance`` hint, so adaptive query
+execution splits a large day over several tasks and files and merges small ones. Each write is staged through a checkpoint (the shared folder
 named by ``spark.checkpoint.dir``) and then replaces whole date partitions with
 Spark's dynamic partition overwrite. A row that is written again unchanged keeps
 its id, so re-running a write leaves the table exactly as it was.
@@ -39,7 +40,7 @@ def _write_partitions(spark: SparkSession, rows: DataFrame, path: str,
     left without rows is overwritten with an empty file.
     """
     (rows.select(*STORED_SUMMARY_NAMES, "departure_date")
-     .repartition("departure_date")
+     .hint("rebalance", "departure_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("departure_date").parquet(path))
     present = {r[0] for r in rows.select("departure_date").distinct().collect()}
@@ -55,7 +56,7 @@ def _write_partitions(spark: SparkSession, rows: DataFrame, path: str,
 def create_summary_table(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Write ``rows`` (stored summary columns with ``id``) as a new partitioned table."""
     ensure_utc(spark)
-    (_with_date(rows.select(*STORED_SUMMARY_NAMES)).repartition("departure_date")
+    (_with_date(rows.select(*STORED_SUMMARY_NAMES)).hint("rebalance", "departure_date")
      .write.mode("errorifexists").partitionBy("departure_date").parquet(path))
 
 
