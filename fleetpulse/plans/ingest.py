@@ -30,7 +30,7 @@ def ingest_polls(spark: SparkSession, polls: DataFrame, history_paths: Sequence[
     parsed = parsed_polls(polls).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (rejected_rows(parsed).withColumn("quarantined_at", F.current_timestamp())
-         .coalesce(1).write.mode("append").parquet(quarantine_path))
+         .write.mode("append").parquet(quarantine_path))
         scanned = scanned_activities(parsed).where(F.col("reject_reason").isNull())
         reports = typed_activities(scanned).select("poll_seq", "position", *[
             c for c in LOCATION_NAMES if c != "id"])

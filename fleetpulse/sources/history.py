@@ -152,5 +152,5 @@ def append_reports(spark: SparkSession, reports: DataFrame, history_paths: Seque
            .withColumn("n_appended", F.coalesce("n_appended", F.lit(0)))
            .withColumn("last_id", F.coalesce("last_id", F.lit(base - 1)))
            .withColumn("appended_at", F.current_timestamp()))
-    log.coalesce(1).write.mode("append").parquet(log_path)
+    log.repartition(1).write.mode("append").parquet(log_path)
     return staged.select(*LOCATION_NAMES)
