@@ -109,43 +109,44 @@ def stale_days(stored: DataFrame, history: DataFrame,
 
     ``computed`` may pass summaries already computed for the complete days.
     """
-    days = complete_departure_days(history)
+    spark = stored.sparkSession
+    rng = complete_day_range(history)
+    if rng is None:
+        return spark.createDataFrame(
+            [], "departure_date date, n_stored bigint, n_computed bigint, n_missing bigint, "
+                "n_extra bigint, n_changed bigint, stale boolean")
+    first, end = rng
+    days = spark.range(1).select(F.explode(F.sequence(
+        F.lit(first), F.lit(end - dt.timedelta(days=1)))).alias("departure_date"))
     if computed is None:
-        computed = summaries_of_complete_days(history)
-    c = computed.withColumn("departure_date", F.to_date("hour"))
-    s = stored.withColumn("departure_date", F.to_date("hour"))
-    day_list = days.select("departure_date")
-    c = c.join(day_list, "departure_date", "left_semi")
-    s = s.join(day_list, "departure_date", "left_semi")
+        computed = summaries_for_range(history, *(dt.datetime.combine(d, dt.time()) for d in rng))
+    in_days = F.col("departure_date").between(F.lit(first), F.lit(end - dt.timedelta(days=1)))
+    c = computed.withColumn("departure_date", F.to_date("hour")).where(in_days)
+    s = stored.withColumn("departure_date", F.to_date("hour")).where(in_days)
     types = dict(stored.dtypes)
     # Stored rows without a key are always extra; keep them out of the join so they
     # do not all hash to one partition.
-    keyed = s.where(F.col(KEY).isNotNull())
-    joined = keyed.alias("s").join(
+    joined = s.where(F.col(KEY).isNotNull()).alias("s").join(
         c.alias("c"), (F.col("s.departure_date") == F.col("c.departure_date"))
         & (F.col(f"s.{KEY}") == F.col(f"c.{KEY}")), "full_outer")
     changed = F.lit(False)
     for col in SUMMARY_NAMES:
         changed = changed | _differs(F.col(f"s.{col}"), F.col(f"c.{col}"), types[col] == "double")
     has_s, has_c = F.col("s.id").isNotNull(), F.col(f"c.{KEY}").isNotNull()
-    keyless = (s.where(F.col(KEY).isNull()).groupBy("departure_date")
-               .agg(F.count(F.lit(1)).alias("n_keyless")))
-    matched = (joined.select(
+    pairs = joined.select(
         F.coalesce("s.departure_date", "c.departure_date").alias("departure_date"),
-        has_s.alias("has_s"), has_c.alias("has_c"),
+        has_s.alias("has_s"), F.when(has_c, F.col(f"c.{KEY}")).alias("computed_key"),
         F.when(has_s & has_c & changed, F.col(f"c.{KEY}")).alias("changed_key"))
-        .groupBy("departure_date").agg(
-            F.count_if(F.col("has_c") & ~F.col("has_s")).alias("n_missing"),
-            F.count_if(F.col("has_s") & ~F.col("has_c")).alias("n_extra_keyed"),
-            F.count_distinct("changed_key").alias("n_changed"))
-        .join(keyless, "departure_date", "full_outer")
-        .withColumn("n_extra", F.coalesce("n_extra_keyed", F.lit(0))
-                    + F.coalesce("n_keyless", F.lit(0))))
-    sizes = (s.groupBy("departure_date").agg(F.count(F.lit(1)).alias("n_stored"))
-             .join(c.groupBy("departure_date").agg(F.count(F.lit(1)).alias("n_computed")),
-                   "departure_date", "full_outer"))
-    counts = sizes.join(matched, "departure_date", "full_outer")
-    out = days.select("departure_date").join(counts, "departure_date", "left")
+    keyless = s.where(F.col(KEY).isNull()).select(
+        "departure_date", F.lit(True).alias("has_s"), F.lit(None).cast("string").alias("computed_key"),
+        F.lit(None).cast("string").alias("changed_key"))
+    counts = pairs.unionByName(keyless).groupBy("departure_date").agg(
+        F.count_if("has_s").alias("n_stored"),
+        F.count_distinct("computed_key").alias("n_computed"),
+        F.count_if(F.col("computed_key").isNotNull() & ~F.col("has_s")).alias("n_missing"),
+        F.count_if(F.col("has_s") & F.col("computed_key").isNull()).alias("n_extra"),
+        F.count_distinct("changed_key").alias("n_changed"))
+    out = days.join(counts, "departure_date", "left")
     for n in ("n_stored", "n_computed", "n_missing", "n_extra", "n_changed"):
         out = out.withColumn(n, F.coalesce(F.col(n), F.lit(0)).cast("long"))
     out = out.select("departure_date", "n_stored", "n_computed", "n_missing", "n_extra",
