@@ -17,15 +17,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.plans.ingest import ingest_polls
 from fleetpulse.schemas import FEED_POLLS
+from fleetpulse.sources.siri import landed_file_stream
 
 
 def poll_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
-                parallelism: int | None = None) -> DataFrame:
-    """Landed poll files (Parquet rows of the poll table) as a stream.
+                parallelism: int | None = None, landing_format: str = "parquet") -> DataFrame:
+    """Landed polls as a stream: Parquet rows of the poll table, or raw XML files
+    (``landing_format="xml"``, one document per file, named as the feed lands them).
 
     ``parallelism`` redistributes each micro-batch before parsing, for landings of
     few large files; leave it unset when every trigger brings many files.
     """
+    if landing_format == "xml":
+        df = landed_file_stream(spark, landing, max_files_per_trigger)
+        return df.repartition(parallelism) if parallelism else df
     reader = spark.readStream.schema(FEED_POLLS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -38,12 +43,14 @@ def start_history_ingest(spark: SparkSession, landing: str, history_paths: Seque
                          checkpoint: str, available_now: bool = False,
                          processing_time: str = "60 seconds",
                          max_files_per_trigger: int | None = None,
-                         parallelism: int | None = None) -> StreamingQuery:
+                         parallelism: int | None = None,
+                         landing_format: str = "parquet") -> StreamingQuery:
     """Start the ingestion stream; ``available_now`` drains what has landed and stops."""
     def batch(df: DataFrame, batch_id: int) -> None:
         ingest_polls(spark, df, history_paths, append_path, log_path, quarantine_path)
 
-    writer = (poll_stream(spark, landing, max_files_per_trigger, parallelism).writeStream
+    writer = (poll_stream(spark, landing, max_files_per_trigger, parallelism, landing_format)
+              .writeStream
               .foreachBatch(batch).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time)

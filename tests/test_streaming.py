@@ -85,3 +85,23 @@ def test_throttled_publish_counts_polls_across_batches(spark, workdir):
     assert got == [(3, 4), (6, 7)]
     with gzip.open(os.path.join(pub, "OPER", "snapshot.json"), "rt") as f:
         assert json.loads(f.read())["data"][0]["vehicle_ref"] == "V6"
+
+
+def test_stream_from_landed_xml_files_equals_batch(spark, workdir):
+    from fleetpulse.sources.siri import read_landed_files
+
+    landing = os.path.join(workdir, "xml")
+    os.makedirs(landing)
+    for i, doc in enumerate(_docs(4), start=1):
+        with open(os.path.join(landing, f"OPER_20240115T08{20 + i}00_{i}.xml"), "w", encoding="utf-8") as f:
+            f.write(doc)
+    s = {n: os.path.join(workdir, "s" + n) for n in ("hist", "log", "quar")}
+    _run(start_history_ingest(spark, landing, [], s["hist"], s["log"], s["quar"],
+                              os.path.join(workdir, "ck"), available_now=True,
+                              landing_format="xml"))
+    streamed = spark.read.parquet(s["hist"]).select(*LOCATION_NAMES).collect()
+    b = {n: os.path.join(workdir, "b" + n) for n in ("hist", "log", "quar")}
+    batch = ingest_polls(spark, read_landed_files(spark, os.path.join(landing, "*.xml")), [],
+                         b["hist"], b["log"], b["quar"]).collect()
+    assert sorted((r.entry_id, r.id) for r in streamed) == sorted((r.entry_id, r.id) for r in batch)
+    assert len(streamed) == 5
