@@ -76,3 +76,40 @@ def test_as_written_swaps_total_time(spark, sf001):
         assert r.time_total_min_hrs == f.time_total_max_hrs
         assert r.time_total_max_hrs == f.time_total_min_hrs
         assert r.time_total_med_hrs == pytest.approx(f.time_total_mean_hrs)
+
+
+def test_report_document_matches_reference_rows(spark, sf001):
+    import numpy as np
+
+    path = os.path.join(sf001, "journey_summary.parquet")
+    doc = json.loads(reports.report_document(spark.read.parquet(path), "2024-03-06").first().document)
+    assert doc["num_days"] == 7 and doc["start"] == "2024-03-06"
+
+    def rounded(frame, hour_text):
+        out = []
+        for rec in frame.to_dict("records"):
+            row = {}
+            for k, v in rec.items():
+                if k == "hour" and hour_text:
+                    v = v.tz_convert("UTC").strftime("%Y-%m-%dT%H:%M:%S")
+                elif isinstance(v, float):
+                    v = None if v != v else float(np.round(v, 3))
+                elif hasattr(v, "item"):
+                    v = v.item()
+                row[k] = v
+            out.append(row)
+        return sorted(out, key=lambda r: json.dumps(r, sort_keys=True, default=str))
+
+    tables = {"journey_summary": path}
+    detailed = rounded(duckdb_frame(report_sql.DETAILED_REPORT_SQL, tables), True)
+    summary = rounded(duckdb_frame(report_sql.HOUR_OF_DAY_REPORT_SQL, tables), False)
+    key = lambda r: json.dumps(r, sort_keys=True, default=str)
+    for got, want in ((doc["detailed"], detailed), (doc["summary"], summary)):
+        assert len(got) == len(want)
+        for g, w in zip(sorted(got, key=key), want):
+            assert g.keys() == w.keys()
+            for k in g:
+                if isinstance(w[k], float) and g[k] is not None:
+                    assert abs(g[k] - w[k]) <= 1e-3 + 1e-12, (k, g[k], w[k])
+                else:
+                    assert g[k] == w[k], (k, g[k], w[k])
