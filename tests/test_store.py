@@ -78,3 +78,14 @@ def test_replace_days_and_refused_bounds(spark, store):
     assert {k for k, _ in table(spark, store)} == {"a", "b", "d", None}
     with pytest.raises(ValueError):
         replace_range(spark, store, frame(spark, [], with_id=False), H(2024, 3, 4, 0, 30), H(2024, 3, 5))
+
+
+def test_upsert_reaches_undated_twins(spark, store):
+    new = frame(spark, [summary(0, "z", H(2024, 3, 4, 8))], with_id=False)
+    upsert_summaries(spark, store, new)
+    assert {k for k, _ in table(spark, store)} == {"a", "b", "c", "d", "z", None}
+    create = frame(spark, [summary(9, "u", None)])
+    create.write.mode("append").partitionBy().parquet(os.path.join(store, "departure_date=__HIVE_DEFAULT_PARTITION__"))
+    upsert_summaries(spark, store, frame(spark, [summary(0, "u", H(2024, 3, 5, 8))], with_id=False))
+    rows = [r for r in read_summaries(spark, store).collect() if r.journey_date_line_ref == "u"]
+    assert len(rows) == 1 and rows[0].hour == H(2024, 3, 5, 8)
