@@ -95,7 +95,9 @@ def _rewrite(spark: SparkSession, path: str, new: DataFrame, affected: DataFrame
     _write_partitions(spark, staged, path, dates)
 
 
-def _on_dates(stored: DataFrame, dates: list) -> DataFrame:
+def rows_on_dates(stored: DataFrame, dates: list) -> DataFrame:
+    """Stored rows of the given departure dates (None: rows without a date); pruned to
+    those partitions."""
     real = [d for d in dates if d is not None]
     cond = F.col("departure_date").isin(real) if real else F.lit(False)
     if any(d is None for d in dates):
@@ -121,7 +123,7 @@ def upsert_summaries(spark: SparkSession, path: str, new: DataFrame) -> None:
     undated = read_summaries(spark, path).where(F.col("departure_date").isNull())
     if undated.join(keys, KEY, "left_semi").limit(1).count():
         dates.append(None)
-    on_dates = _on_dates(read_summaries(spark, path), dates)
+    on_dates = rows_on_dates(read_summaries(spark, path), dates)
     # Rows without a key never match; keep them out of the join so they do not all
     # hash to one partition.
     affected = (on_dates.where(F.col(KEY).isNotNull()).join(keys, KEY, "left")
@@ -151,7 +153,7 @@ def replace_range(spark: SparkSession, path: str, new: DataFrame, start, end) ->
     lo = F.lit(s.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
     hi = F.lit(e.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
     in_range = F.coalesce((F.col("hour") >= lo) & (F.col("hour") < hi), F.lit(False))
-    affected = _on_dates(read_summaries(spark, path), days)
+    affected = rows_on_dates(read_summaries(spark, path), days)
     _rewrite(spark, path, new.where(in_range), affected, in_range, days)
 
 
@@ -162,5 +164,5 @@ def replace_days(spark: SparkSession, path: str, new: DataFrame, days: Sequence[
     days = sorted(set(days))
     if not days:
         return
-    affected = _on_dates(read_summaries(spark, path), days)
+    affected = rows_on_dates(read_summaries(spark, path), days)
     _rewrite(spark, path, new.where(F.to_date("hour").isin(days)), affected, F.lit(True), days)

@@ -89,3 +89,12 @@ def test_upsert_reaches_undated_twins(spark, store):
     upsert_summaries(spark, store, frame(spark, [summary(0, "u", H(2024, 3, 5, 8))], with_id=False))
     rows = [r for r in read_summaries(spark, store).collect() if r.journey_date_line_ref == "u"]
     assert len(rows) == 1 and rows[0].hour == H(2024, 3, 5, 8)
+
+
+def test_rewrites_read_only_their_date_partitions(spark, store):
+    from fleetpulse.sources.summary_store import rows_on_dates
+
+    scan = rows_on_dates(read_summaries(spark, store), [dt.date(2024, 3, 5)])
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(departure_date" in plan
+    assert [r.journey_date_line_ref for r in scan.collect()] == ["c"]
