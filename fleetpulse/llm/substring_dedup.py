@@ -28,7 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.tables import broadcast_if_small, stored, text_key
+from fleetpulse.llm.tables import stored, text_key
 from fleetpulse.llm.words import _WORD_BASE, Words, signed, slices, spans_hash, split_words
 
 PREFIX_WORDS = 10
@@ -216,7 +216,7 @@ def _repeated_runs(texts: DataFrame, min_words: int, prefix_words: int, tree_sli
     wanted = stored(owners.join(forks, "anchor").groupBy("owner.doc_id", "owner.text_key").agg(
         F.collect_list(F.struct("anchor", "slice", "owner.start", "owner.runs", "hot")).alias("wanted")), "wanted")
     contents = stored(
-        texts.join(broadcast_if_small(wanted, 48 + 40 * F.size("wanted")), ["doc_id", "text_key"])
+        texts.join(wanted, ["doc_id", "text_key"])
         .select("doc_id", "text", "wanted")
         .mapInArrow(_contents(min_words), "anchor long, slice long, doc_id long, words binary, hot boolean"),
         "slice-words")
@@ -259,8 +259,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, prefix_words: int = PRE
     spans = stored(_repeated_runs(texts, min_words, prefix_words, tree_slices)
                    .groupBy(F.col("doc_id").alias("_llm_doc"), F.col("text_key").alias("_llm_key"))
                    .agg(F.collect_list(F.struct("start", "mask")).alias("_llm_spans")), "repeats")
-    joined = keyed.join(broadcast_if_small(spans, 48 + 24 * F.size("_llm_spans")),
-                        (keyed["doc_id"] == F.col("_llm_doc")) & (text_key(keyed["text"]) == F.col("_llm_key")),
+    joined = keyed.join(spans, (keyed["doc_id"] == F.col("_llm_doc")) & (text_key(keyed["text"]) == F.col("_llm_key")),
                         "left").drop("_llm_doc", "_llm_key")
     schema = keyed.withColumns({"kept_text": F.lit(""), "n_words": F.lit(0).cast("long"),
                                 "n_removed": F.lit(0).cast("long")}).schema
