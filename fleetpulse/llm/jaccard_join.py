@@ -34,7 +34,7 @@ LEAST_SHINGLES = 2         # segments with fewer shingles are left out while spa
 CHANCE_MATCH_COST = 20     # cost of a segment with few shingles, in signatures
 BLOCK_SETS = 1000          # sets and shingles in one block of a large cluster
 BLOCK_SHINGLES = 1_000_000
-PENDING_SIGNATURES = 1 << 21
+PENDING_SIGNATURES = 1 << 20
 U = np.uint64
 
 
