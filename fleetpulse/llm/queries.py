@@ -13,8 +13,10 @@ from fleetpulse.llm.jaccard_join import similar_documents
 from fleetpulse.llm.license_scan import notices, scan
 from fleetpulse.llm.lm_scores import language_model_scores
 from fleetpulse.llm.substring_dedup import remove_repeats
+from fleetpulse.llm.tables import labelled_sample
 
 TOXIC_FROM = 0.7
+LABELLED_DOCUMENTS = 40_000
 # Shares of the training mix: languages alike, and a tenth of each for text of low quality.
 LANGUAGES = ["de", "en", "es", "fr"]
 TARGETS = {f"{lang}/{quality}": share for lang in LANGUAGES for quality, share in ((0, 0.1), (1, 0.9))}
@@ -30,15 +32,15 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
-    """Learn toxicity from the labelled documents."""
+    """Learn toxicity from at most about LABELLED_DOCUMENTS labelled documents."""
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.fit(labelled_sample(docs.select("doc_id", "text"), known, LABELLED_DOCUMENTS))
 
 
 def mixed(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Rates that bring the documents to TARGETS; domains are language and quality."""
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    labelled = docs.select("doc_id", "text", "lang").join(known, "doc_id").select(
+    labelled = labelled_sample(docs.select("doc_id", "text", "lang"), known, LABELLED_DOCUMENTS).select(
         "text", F.concat("lang", F.lit("/"), F.col("quality")).alias("domain"))
     return mixing.mix_to_targets(docs, mixing.fit(labelled), TARGETS)
 
@@ -73,7 +75,7 @@ def run_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from two of three folds."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    model = fit_toxicity(docs.where(~in_fold(3, 1)), table(spark, folder, "labels"))
+    model = fit_toxicity(docs, table(spark, folder, "labels").where(~in_fold(3, 1)))
     return toxicity.score(docs, model).select(
         "doc_id", in_fold(3, 1).alias("held_out"), F.col("toxicity").alias("score"),
         F.when(F.col("toxicity") >= TOXIC_FROM, 1).otherwise(0).alias("predicted"), "toxic_passages")

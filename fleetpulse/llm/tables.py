@@ -34,3 +34,13 @@ def broadcast_if_small(df: DataFrame, row_bytes: int | Column) -> DataFrame:
 def text_key(text: Column) -> Column:
     """Tells apart rows that share a doc_id but not their text."""
     return F.xxhash64(text)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """Join documents to about ``rows`` of their labels, chosen by a hash of doc_id.
+
+    The sample's size is bounded, so it is broadcast and the documents are not shuffled.
+    """
+    share = min(1.0, rows / max(labels.count(), 1))
+    sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
+    return docs.join(F.broadcast(sample), "doc_id")
