@@ -9,7 +9,11 @@ Documents with equal shingle sets form one class, and classes are joined in thre
    that lack one shingle in the second. The plan of least cost is taken for each band. It
    counts signatures and the chance matches of segments that hold few shingles. Spare
    segments let a set leave out its nearly empty segments, which match by chance.
-2. Sets that share a signature form candidate clusters.
+2. Sets that share a signature are paired. A pair stays if its sizes allow it and its
+   parity sketches do: each shingle flips one bit, so two sets differ in at least as many
+   shingles as their sketches in bits. Chance pairs would otherwise chain unrelated
+   documents. Where many sets share one signature, their sketches are compared together
+   and no pairs are listed. The connected components are the candidate clusters.
 3. *Exact verification.* Inside a cluster all sets are compared by matrix products.
    A large cluster is cut into blocks, and pairs of blocks are separate groups.
 """
@@ -32,6 +36,8 @@ from fleetpulse.llm.words import _WORD_BASE, Words, mix, signed, slices, spans_h
 
 LEAST_SHINGLES = 2         # segments with fewer shingles are left out while spares last
 CHANCE_MATCH_COST = 20     # cost of a segment with few shingles, in signatures
+PAIRED_SETS = 32           # most sets on one signature that are paired with one another
+ALIKE_ROWS = 512           # rows of a sketch comparison held at once
 BLOCK_SETS = 1000          # sets and shingles in one block of a large cluster
 BLOCK_SHINGLES = 1_000_000
 PENDING_SIGNATURES = 1 << 20
@@ -110,6 +116,19 @@ class Plan:
             yield mix(total[cell[one]] - code[one] + place[cell[one]]), row[one]
 
 
+def sketches(shingles: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """Each set's parity bits: bit i tells whether an odd number of its shingles hash to i.
+
+    Their number is a power of two, about once or twice the number of shingles.
+    """
+    n = np.diff(first)
+    bits = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64))
+    begin = np.concatenate([[0], np.cumsum(bits)])
+    place = np.repeat(begin[:-1], n) + (mix(shingles) & np.repeat(bits - 1, n).astype(U)).astype(np.int64)
+    odd = np.packbits((np.bincount(place, minlength=begin[-1]) & 1).astype(bool))
+    return [odd[a:b].tobytes() for a, b in zip(begin // 8, begin[1:] // 8)]
+
+
 def _sets(k: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,7 +138,8 @@ def _sets(k: int):
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), part.column("text_key"), pa.array(n),
                     pa.array(signed(set_keys(shingles, first)), mask=n == 0),
-                ], names=["doc_id", "text_key", "n_shingles", "set_key"])
+                    pa.array(sketches(shingles, first), pa.binary()),
+                ], names=["doc_id", "text_key", "n_shingles", "set_key", "sketch"])
     return sets
 
 
@@ -172,18 +192,69 @@ def _signatures(k: int, plan: Plan, buckets: int):
 
 
 def _matches(table: pa.Table) -> pa.Table:
-    """Edges from every set in a bucket to one that shares a signature with it."""
+    """Pairs (a, b) of sets in a bucket that share a signature.
+
+    If many sets share it, there is a row for each, with `many` set and the signature as a.
+    """
     codes = [np.frombuffer(x, dtype=U) for x in table.column("codes").to_pylist()]
     keys = [np.frombuffer(x, dtype=np.int64) for x in table.column("keys").to_pylist()]
     owner = np.concatenate([k[(c & U(0xFFFF)).astype(np.int64)] for c, k in zip(codes, keys)])
     code = np.concatenate(codes) >> U(16)
-    order = np.argsort(code, kind="stable")
+    order = np.lexsort((owner, code))
     code, owner = code[order], owner[order]
-    new = np.ones(len(code), dtype=bool)
-    new[1:] = code[1:] != code[:-1]
-    lead = owner[np.flatnonzero(new)][np.cumsum(new) - 1]
-    edges = np.unique(np.stack([lead, owner], 1)[lead != owner], axis=0)
-    return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
+    new = np.ones(len(code), dtype=bool)  # copies of a set from several tasks count once
+    new[1:] = (code[1:] != code[:-1]) | (owner[1:] != owner[:-1])
+    code, owner = code[new], owner[new]
+    first = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]]))
+    size = np.diff(np.append(first, len(code)))
+    many = np.repeat(size > PAIRED_SETS, size)
+    out = [np.stack([signed(code), owner, many], 1)[many]]
+    few = np.flatnonzero(~many & np.repeat(size > 1, size))
+    code, owner = code[few], owner[few]
+    for apart in range(1, min(PAIRED_SETS, len(code))):
+        same = code[apart:] == code[:-apart]
+        out.append(np.stack([owner[:-apart][same], owner[apart:][same], np.zeros(same.sum(), np.int64)], 1))
+    pairs = np.concatenate(out)
+    pairs = pairs[np.unique(mix(pairs[:, 0].astype(U)) + pairs[:, 1].astype(U) * U(2) + pairs[:, 2].astype(U), return_index=True)[1]]
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "many": pairs[:, 2].astype(bool)})
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """Bits in which two sketches differ, the longer one folded to the length of the other."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum())
+
+
+def _plausible(percent: int):
+    """Pairs whose sketches do not rule out the similarity."""
+    def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = (100 - percent) * (batch.column("n").to_numpy() + batch.column("m").to_numpy()) // (100 + percent)
+            differ = [differing_bits(x, y) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
+            kept = pa.array(np.array(differ, dtype=np.int64) <= most)
+            yield pa.RecordBatch.from_arrays([batch.column(c).filter(kept) for c in ("a", "b")], names=["a", "b"])
+    return plausible
+
+
+def _alike(percent: int):
+    """Link the sets on one signature whose sketches do not rule out the similarity."""
+    def alike(table: pa.Table) -> pa.Table:
+        found = [np.frombuffer(x, np.uint8) for x in table.column("x").to_pylist()]
+        width = min(map(len, found))
+        folded = np.stack([np.bitwise_xor.reduce(x.reshape(-1, width), axis=0) for x in found])
+        bits = np.unpackbits(folded, axis=1).astype(np.float32) * 2 - 1
+        n, key = table.column("n").to_numpy(), table.column("b").to_numpy()
+        root = np.arange(len(n))
+        for at in range(0, len(n), ALIKE_ROWS):
+            rows = slice(at, at + ALIKE_ROWS)
+            differ = (8 * width - bits[rows] @ bits.T) / 2
+            a, b = np.nonzero((100 + percent) * differ <= (100 - percent) * (n[rows, None] + n))
+            apart = root[a + at] != root[b]
+            if apart.any():
+                root = root[local_roots(len(n), root[a[apart] + at], root[b[apart]])[root]]
+        own = key[root] != key
+        return pa.table({"a": key[own], "b": key[root][own]})
+    return alike
 
 
 def _wanted_sets(k: int, names: list[str]):
@@ -251,9 +322,16 @@ def _verify(percent: int):
 def _links(texts: DataFrame, classes: DataFrame, shingles: int, largest: int, k: int, percent: int) -> DataFrame:
     """(a, b, links): verified edges between classes, and documents linked to a's class."""
     plan, buckets = Plan(percent, largest), max(64, math.ceil(shingles / 2_000_000))
-    matches = (texts.mapInArrow(_signatures(k, plan, buckets), "bucket int, codes binary, keys binary")
-               .groupBy("bucket").applyInArrow(_matches, EDGES))
-    clusters = stored(connected_components(matches), "clusters")
+    matches = stored(texts.mapInArrow(_signatures(k, plan, buckets), "bucket int, codes binary, keys binary")
+                     .groupBy("bucket").applyInArrow(_matches, EDGES + ", many boolean").distinct(), "matches")
+    one = classes.select(F.col("set_key").alias("a"), F.col("n_shingles").alias("n"), F.col("sketch").alias("x"))
+    other = classes.select(F.col("set_key").alias("b"), F.col("n_shingles").alias("m"), F.col("sketch").alias("y"))
+    pairs = (matches.where("not many").join(one, "a").join(other, "b")
+             .where(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
+             .mapInArrow(_plausible(percent), EDGES))
+    together = (matches.where("many").join(other.select("b", F.col("m").alias("n"), F.col("y").alias("x")), "b")
+                .groupBy("a").applyInArrow(_alike(percent), EDGES))
+    clusters = stored(connected_components(pairs.union(together)), "clusters")
     sizes = stored(classes.join(clusters, F.col("set_key") == F.col("node")).groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
         .cast("int").alias("blocks")), "cluster-sizes")
@@ -284,10 +362,10 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     """
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), "text", text_key(F.col("text")).alias("text_key"))
-    rows = stored(texts.mapInArrow(_sets(k), "doc_id long, text_key long, n_shingles long, set_key long"), "sets")
+    rows = stored(texts.mapInArrow(_sets(k), "doc_id long, text_key long, n_shingles long, set_key long, sketch binary"), "sets")
     classes = stored(rows.where("set_key is not null").groupBy("set_key", "n_shingles").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("first"), F.count("*").alias("copies"))
-        .select("set_key", "n_shingles", "copies", "first.doc_id", "first.text_key"), "classes")
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.count("*").alias("copies"), F.min("sketch").alias("sketch"))
+        .select("set_key", "n_shingles", "copies", "sketch", "first.doc_id", "first.text_key"), "classes")
     shingles, largest = classes.agg(F.sum("n_shingles"), F.max("n_shingles")).first()
     links = stored(_links(texts, classes, shingles or 0, largest or 1, k, percent), "links")
     component = stored(connected_components(links.select("a", "b")), "components")
