@@ -40,7 +40,7 @@ PAIRED_SETS = 32           # most sets on one signature that are paired with one
 ALIKE_ROWS = 512           # rows of a sketch comparison held at once
 BLOCK_SETS = 1000          # sets and shingles in one block of a large cluster
 BLOCK_SHINGLES = 1_000_000
-PENDING_SIGNATURES = 1 << 20
+PENDING_SIGNATURES = 1 << 19
 U = np.uint64
 
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Texts are hashed in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _RNG = np.random.default_rng(20240304)
 _BYTE_CODE = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
