@@ -53,19 +53,16 @@ def read_history(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def _ts(value) -> F.Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
-        value = dt.datetime.combine(value, dt.time())
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+    return F.lit(as_datetime(value).isoformat(" ")).cast("timestamp")
 
 
 def as_datetime(value) -> dt.datetime:
+    """A bound as a UTC time without zone; one that carries an offset is converted."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         value = dt.datetime.combine(value, dt.time())
-    return value.replace(tzinfo=None)
+    return value.astimezone(dt.timezone.utc).replace(tzinfo=None) if value.tzinfo else value
 
 
 def location_range_scan(history: DataFrame, start, end) -> DataFrame:

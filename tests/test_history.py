@@ -57,3 +57,10 @@ def test_replay_after_lost_log_appends_nothing(spark, workdir):
     shutil.rmtree(log)
     assert ingest_polls(spark, polls, [], hist, log, quar).count() == 0
     assert read_history(spark, [hist]).count() == first
+
+
+def test_bounds_with_an_offset_and_fractions():
+    from fleetpulse.sources.history import as_datetime
+
+    assert as_datetime("2024-03-05T08:00:00.25+01:00") == dt.datetime(2024, 3, 5, 7, 0, 0, 250000)
+    assert as_datetime(dt.date(2024, 3, 5)) == dt.datetime(2024, 3, 5)
