@@ -45,7 +45,7 @@ def locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polls(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return siri.read_polls(spark, table_path(data_dir, "feed_polls"))
+    return siri.read_polls(spark, table_path(data_dir, "feed_polls"), spark.sparkContext.defaultParallelism)
 
 
 def stored_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,10 @@ def run_poll_validation(spark, data_dir):
 
 
 def run_poll_rejects(spark, data_dir):
-    return siri.poll_rejects(polls(spark, data_dir))
+    """Write the rejects to a new quarantine table and return what it holds."""
+    path = scratch_dir(spark, "quarantine")
+    siri.poll_rejects(polls(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_timestamp_normalise(spark, data_dir):
