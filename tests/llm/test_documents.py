@@ -5,6 +5,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 
 from fleetpulse.llm import jaccard_join, language_id, mixing, toxicity
@@ -120,7 +121,7 @@ def test_licenses_are_found_in_long_texts(spark, docs):
 
 
 def test_segments_are_the_maximal_ones():
-    assert toxicity.segments(__import__("numpy").array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0])) == [
+    assert toxicity.segments(np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0])) == [
         (0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
 
 
