@@ -37,6 +37,7 @@ from fleetpulse.llm.words import _WORD_BASE, Words, mix, signed, slices, spans_h
 LEAST_SHINGLES = 2         # segments with fewer shingles are left out while spares last
 CHANCE_MATCH_COST = 20     # cost of a segment with few shingles, in signatures
 PAIRED_SETS = 32           # most sets on one signature that are paired with one another
+MATCH_PARTS = 8            # parts in which a bucket's signatures are matched
 ALIKE_ROWS = 512           # rows of a sketch comparison held at once
 BLOCK_SETS = 1000          # sets and shingles in one block of a large cluster
 BLOCK_SHINGLES = 1_000_000
@@ -191,15 +192,8 @@ def _signatures(k: int, plan: Plan, buckets: int):
     return signatures
 
 
-def _matches(table: pa.Table) -> pa.Table:
-    """Pairs (a, b) of sets in a bucket that share a signature.
-
-    If many sets share it, there is a row for each, with `many` set and the signature as a.
-    """
-    codes = [np.frombuffer(x, dtype=U) for x in table.column("codes").to_pylist()]
-    keys = [np.frombuffer(x, dtype=np.int64) for x in table.column("keys").to_pylist()]
-    owner = np.concatenate([k[(c & U(0xFFFF)).astype(np.int64)] for c, k in zip(codes, keys)])
-    code = np.concatenate(codes) >> U(16)
+def _pairs(code: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Rows (a, b, many) for the sets `owner` that hold the signatures `code`."""
     order = np.lexsort((owner, code))
     code, owner = code[order], owner[order]
     new = np.ones(len(code), dtype=bool)  # copies of a set from several tasks count once
@@ -214,6 +208,23 @@ def _matches(table: pa.Table) -> pa.Table:
     for apart in range(1, min(PAIRED_SETS, len(code))):
         same = code[apart:] == code[:-apart]
         out.append(np.stack([owner[:-apart][same], owner[apart:][same], np.zeros(same.sum(), np.int64)], 1))
+    return np.concatenate(out)
+
+
+def _matches(table: pa.Table) -> pa.Table:
+    """Pairs (a, b) of sets in a bucket that share a signature.
+
+    If many sets share it, there is a row for each, with `many` set and the signature as a.
+    The bucket's signatures are taken in `MATCH_PARTS` parts, which bounds the memory for sorting.
+    """
+    codes = [np.frombuffer(x.as_buffer(), dtype=U) for x in table.column("codes")]
+    keys = [np.frombuffer(x.as_buffer(), dtype=np.int64) for x in table.column("keys")]
+    out = []
+    for part in range(MATCH_PARTS):
+        held = [c[(c >> U(16)) % U(MATCH_PARTS) == part] for c in codes]
+        owner = np.concatenate([k[(c & U(0xFFFF)).astype(np.int64)] for c, k in zip(held, keys)])
+        if len(owner):
+            out.append(_pairs(np.concatenate(held) >> U(16), owner))
     pairs = np.concatenate(out)
     pairs = pairs[np.unique(mix(pairs[:, 0].astype(U)) + pairs[:, 1].astype(U) * U(2) + pairs[:, 2].astype(U), return_index=True)[1]]
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "many": pairs[:, 2].astype(bool)})

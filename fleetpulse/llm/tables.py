@@ -9,13 +9,17 @@ from fleetpulse.session import scratch_dir
 
 # A join side is broadcast only if its measured size is at most this.
 BROADCAST_BYTES = 32 << 20
+# Python tasks get texts in Arrow batches of about this many bytes, whatever their row count.
+BATCH_BYTES = 4 << 20
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result under the checkpoint folder and read it back.
 
-    Cuts the lineage, so that losing an executor never repeats earlier steps.
+    Cuts the lineage, so that losing an executor never repeats earlier steps. Also bounds
+    the session's Arrow batches by ``BATCH_BYTES``.
     """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
