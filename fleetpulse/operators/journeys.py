@@ -1,9 +1,11 @@
 """From raw position reports to ordered journeys and their segments.
 
 A journey is the set of reports sharing ``journey_date_line_ref``. Every journey
-key, and every duplicate group, lies inside one (departure hour, line) cell, so the
-whole chain partitions once on ``JOURNEY_CELL`` and every later window and
-aggregate reuses that partitioning: one shuffle from scan to summary.
+key, and every duplicate group, lies inside one (departure hour, line stem) cell, so
+the whole chain partitions once on ``JOURNEY_CELL`` and every later window and
+aggregate reuses that partitioning: one shuffle from scan to summary. The stem is the
+line reference up to its first underscore. The whole reference would not do: line ``1``
+with journey ``2_3`` and line ``1_2`` with journey ``3`` make the same key.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from fleetpulse.schemas import LOCATION_NAMES
 
 DEPARTURE = "origin_aimed_departure_time"
 KEY = "journey_date_line_ref"
-JOURNEY_CELL = ["hour", "line_ref"]
+JOURNEY_CELL = ["hour", "line_stem"]
 JOURNEY = JOURNEY_CELL + [KEY]
 # Reports equal on these columns are one report served again.
 DEDUP_COLUMNS = ["timestamp", "line_ref", "direction_ref", "vehicle_lat", "vehicle_lon",
@@ -30,9 +32,23 @@ def with_departure_hour(locations: DataFrame) -> DataFrame:
     return locations.withColumn("hour", departure_hour(F.col(DEPARTURE)))
 
 
+def with_line_stem(df: DataFrame) -> DataFrame:
+    """Add ``line_stem``, which both the line and the journey key determine."""
+    return df.withColumn("line_stem", F.substring_index("line_ref", "_", 1))
+
+
 def co_partition(df: DataFrame) -> DataFrame:
     """Hash-partition on the journey cell so all later windows need no shuffle."""
-    return df.repartition(*JOURNEY_CELL)
+    return df.transform(with_line_stem).repartition(*JOURNEY_CELL)
+
+
+def can_form_journeys(locations: DataFrame) -> DataFrame:
+    """Reports with a departure and a line; without them there is no journey key.
+
+    Their duplicate groups lack the same columns, so no other report depends on them.
+    Dropped before a shuffle, they cannot pile up in a few cells.
+    """
+    return locations.where(F.col(DEPARTURE).isNotNull() & F.col("line_ref").isNotNull())
 
 
 def dedup_reports(with_hour: DataFrame) -> DataFrame:
@@ -40,7 +56,8 @@ def dedup_reports(with_hour: DataFrame) -> DataFrame:
 
     Vehicle, operator and journey are deliberately not compared; nulls compare equal.
     """
-    w = Window.partitionBy("hour", *DEDUP_COLUMNS).orderBy("id")
+    cell = [c for c in JOURNEY_CELL if c in with_hour.columns]
+    w = Window.partitionBy(*cell, *DEDUP_COLUMNS).orderBy("id")
     return (with_hour.withColumn("_dup_rank", F.row_number().over(w))
             .where(F.col("_dup_rank") == 1).drop("_dup_rank"))
 
@@ -57,10 +74,10 @@ def with_journey_keys(df: DataFrame) -> DataFrame:
 def journey_report_counts(keyed: DataFrame) -> DataFrame:
     """Reports per non-null journey key.
 
-    Grouping includes the journey cell, which the key determines, so a keyed frame
-    that is already partitioned on the cell is counted without another shuffle.
+    Grouping includes the journey cell where it is given. The key determines it, so a
+    frame that is already partitioned on the cell is counted without another shuffle.
     """
-    return (keyed.where(F.col(KEY).isNotNull()).groupBy(*JOURNEY)
+    return (keyed.where(F.col(KEY).isNotNull()).groupBy(*[c for c in JOURNEY if c in keyed.columns])
             .agg(F.count(F.lit(1)).alias("num_reports")).select(KEY, "num_reports"))
 
 
@@ -94,12 +111,8 @@ def ordered_journeys(locations: DataFrame, drop_threshold: int = 2,
     ``groupBy`` first (see ``dedup_reports_early``) and journeys are shuffled on their
     key: one more shuffle, for feeds that re-serve reports in floods.
     """
-    # A null departure or line nulls both the duplicate group's hour/line and every
-    # journey key in it, so such reports can never be summarised: drop them before the
-    # shuffle (the filter reaches the scan) instead of piling them into a few cells.
-    usable = locations.where(F.col(DEPARTURE).isNotNull() & F.col("line_ref").isNotNull())
-    hours = usable.transform(with_departure_hour)
-    deduped = (hours.transform(dedup_reports_early) if collapse_copies_early
+    hours = locations.transform(can_form_journeys).transform(with_departure_hour)
+    deduped = (hours.transform(dedup_reports_early).transform(with_line_stem) if collapse_copies_early
                else hours.transform(co_partition).transform(dedup_reports))
     keyed = deduped.transform(with_journey_keys).where(F.col(KEY).isNotNull())
     w = Window.partitionBy(*JOURNEY).orderBy(F.col("timestamp").asc_nulls_last(), "id")

@@ -207,7 +207,8 @@ def run_dedup_reports(spark, data_dir):
 
 
 def _deduped_keyed(spark, data_dir):
-    return (jr.with_departure_hour(locations(spark, data_dir)).transform(jr.co_partition)
+    return (locations(spark, data_dir).transform(jr.can_form_journeys)
+            .transform(jr.with_departure_hour).transform(jr.co_partition)
             .transform(jr.dedup_reports).transform(jr.with_journey_keys))
 
 

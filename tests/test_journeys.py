@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -55,6 +56,17 @@ def test_result_ignores_order_partitioning_and_reserved_reports(spark):
     assert sorted(map(tuple, journey_summaries(doubled).collect())) == base
 
 
+def test_lines_that_share_a_key_are_one_journey(spark):
+    first = golden_rows()[0]
+    refs = [("1", "2_3"), ("1_2", "3")] * 2
+    rows = [dict(first, id=i, line_ref=line, vehicle_journey_ref=ref,
+                 timestamp=first["timestamp"] + dt.timedelta(minutes=i))
+            for i, (line, ref) in enumerate(refs)]
+    for early in (False, True):
+        (row,) = journey_summaries(locations_df(spark, rows), collapse_copies_early=early).collect()
+        assert row.num_points == 3
+
+
 def test_dedup_keeps_equal_reports_of_other_hours(spark):
     kept = with_departure_hour(locations_df(spark, golden_rows())).transform(dedup_reports)
     ids = {r.id for r in kept.collect()}
