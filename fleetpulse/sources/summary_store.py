@@ -109,20 +109,16 @@ def upsert_summaries(spark: SparkSession, path: str, new: DataFrame) -> None:
     """Store ``new`` so each of its keys appears once, equal to the new row.
 
     Stored rows with other keys stay as they are, including rows of the same days.
-    A stored twin of a new key is looked for on the new row's date and among rows
-    without a date; only those partitions are rewritten, the undated one only when
-    it holds a twin.
+    A new key's stored rows are looked for on every date, by one read of the key
+    column. Only the partitions that hold one, and those of the new rows, are rewritten.
     """
     ensure_utc(spark)
     checkpoint_root(spark)
     new = new.select(*SUMMARY_NAMES).checkpoint(eager=True)
-    dates = [r[0] for r in new.select(F.to_date("hour")).distinct().collect()]
-    dates = sorted({d for d in dates if d is not None})
     keys = (new.select(KEY).where(F.col(KEY).isNotNull()).distinct()
             .withColumn("_new_key", F.lit(True)))
-    undated = read_summaries(spark, path).where(F.col("departure_date").isNull())
-    if undated.join(keys, KEY, "left_semi").limit(1).count():
-        dates.append(None)
+    held = read_summaries(spark, path).join(keys, KEY, "left_semi").select("departure_date")
+    dates = [r[0] for r in new.select(F.to_date("hour")).union(held).distinct().collect()]
     on_dates = rows_on_dates(read_summaries(spark, path), dates)
     # Rows without a key never match; keep them out of the join so they do not all
     # hash to one partition.

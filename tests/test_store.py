@@ -98,3 +98,10 @@ def test_rewrites_read_only_their_date_partitions(spark, store):
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(departure_date" in plan
     assert [r.journey_date_line_ref for r in scan.collect()] == ["c"]
+
+
+def test_upsert_removes_a_twin_stored_on_another_date(spark, store):
+    upsert_summaries(spark, store, frame(spark, [summary(0, "c", H(2024, 3, 7, 8), 9.0)], with_id=False))
+    rows = [r for r in read_summaries(spark, store).collect() if r.journey_date_line_ref == "c"]
+    assert [(r.hour, r.time_total_hrs) for r in rows] == [(H(2024, 3, 7, 8), 9.0)]
+    assert read_summaries(spark, store).count() == 5
