@@ -29,7 +29,13 @@ def ingest_polls(spark: SparkSession, polls: DataFrame, history_paths: Sequence[
                            "left_anti")
     parsed = parsed_polls(polls).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (rejected_rows(parsed).withColumn("quarantined_at", F.current_timestamp())
+        rejects = rejected_rows(parsed)
+        if path_exists(spark, quarantine_path):  # an earlier try may have written some
+            held = spark.read.parquet(quarantine_path).alias("held")
+            rejects = rejects.alias("new").join(
+                held, (F.col("new.poll_seq") == F.col("held.poll_seq"))
+                & F.col("new.position").eqNullSafe(F.col("held.position")), "left_anti")
+        (rejects.withColumn("quarantined_at", F.current_timestamp())
          .write.mode("append").parquet(quarantine_path))
         scanned = scanned_activities(parsed).where(F.col("reject_reason").isNull())
         reports = typed_activities(scanned).select("poll_seq", "position", *[

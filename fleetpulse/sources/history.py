@@ -7,7 +7,8 @@ departure prune those partitions.
 
 Appends give each new report an ``id`` above every existing id, increasing in
 (poll_seq, position). A small ingest log records which polls were appended, so
-appending the same polls again adds nothing.
+appending the same polls again adds nothing. Beside it, ``<log>_ids`` holds the first id
+of each poll, written before its reports.
 """
 
 from __future__ import annotations
@@ -93,22 +94,38 @@ def _next_id(spark: SparkSession, history_paths: Sequence[str], log_path: str) -
     return 1 if row[0] is None else int(row[0]) + 1
 
 
-def _already_appended(spark: SparkSession, reports: DataFrame, append_path: str) -> DataFrame | None:
-    """poll_seq values whose rows already sit in the append folder.
+def _missing_from(spark: SparkSession, rows: DataFrame, append_path: str) -> DataFrame:
+    """The rows whose ids the append folder lacks; only their date partitions are read."""
+    if not path_exists(spark, append_path):
+        return rows
+    dates = [r[0] for r in rows.select(F.to_date(F.col(DEPARTURE))).distinct().collect()]
+    on_dates = F.col("departure_date").isin([d for d in dates if d]) | F.col("departure_date").isNull()
+    held = spark.read.parquet(append_path).where(on_dates).select("id")
+    return rows.join(held, "id", "left_anti")
+
 
-    Appended rows carry their poll_seq, so a batch replayed after a failure between
-    the history append and the log write is recognised. Only the departure-date
-    partitions of the batch are read.
+def _poll_ids(spark: SparkSession, polls: DataFrame, history_paths: Sequence[str],
+              log_path: str) -> tuple[DataFrame, bool]:
+    """(poll_seq, first_id) of the polls, and whether some had ids from an earlier try.
+
+    First ids are stored beside the log before any report is written, so a repeated
+    batch gives every report the id it had.
     """
-    if not path_exists(spark, append_path):
-        return None
-    dates = [r[0] for r in reports.select(F.to_date(F.col(DEPARTURE)).alias("d"))
-             .distinct().collect()]
-    real = [d for d in dates if d is not None]
-    cond = F.col("departure_date").isin(real) if real else F.lit(False)
-    if len(real) < len(dates):
-        cond = cond | F.col("departure_date").isNull()
-    return spark.read.parquet(append_path).where(cond).select("poll_seq").distinct()
+    path = f"{log_path}_ids"
+    base, new = None, polls
+    if path_exists(spark, path):
+        given = spark.read.schema("poll_seq long, first_id long").parquet(path)
+        base = given.agg(F.max("first_id")).first()[0]
+        new = polls.join(given, "poll_seq", "left_anti")
+    base = _next_id(spark, history_paths, log_path) if base is None else base + POLL_ID_STRIDE
+    n_new, first = new.agg(F.count("poll_seq"), F.min("poll_seq")).first()
+    if n_new:
+        (new.select("poll_seq", (F.lit(base) + (F.col("poll_seq") - F.lit(first)) * F.lit(POLL_ID_STRIDE))
+                    .alias("first_id")).write.mode("append").parquet(path))
+    elif not path_exists(spark, path):
+        return polls.withColumn("first_id", F.lit(base)), False
+    ids = spark.read.schema("poll_seq long, first_id long").parquet(path).join(polls, "poll_seq", "left_semi")
+    return ids, ids.count() > n_new
 
 
 def append_reports(spark: SparkSession, reports: DataFrame, history_paths: Sequence[str],
@@ -117,7 +134,8 @@ def append_reports(spark: SparkSession, reports: DataFrame, history_paths: Seque
 
     ``polls`` lists every poll_seq of the batch, including polls that gave no valid
     report, so that all of them are logged; it defaults to the reports' polls.
-    Polls already in the ingest log, or already in the history, are skipped.
+    Polls already in the ingest log are skipped. If an earlier try stopped before the
+    log was written, only the reports that it left out are appended.
     Returns the appended rows with their ids, read back from a checkpoint, so the
     caller sees what was written.
     """
@@ -130,24 +148,19 @@ def append_reports(spark: SparkSession, reports: DataFrame, history_paths: Seque
         done = spark.read.parquet(log_path).select("poll_seq")
         reports = reports.join(done, "poll_seq", "left_anti")
         polls = polls.join(done, "poll_seq", "left_anti")
-    present = _already_appended(spark, reports, append_path)
-    if present is not None:
-        reports = reports.join(present, "poll_seq", "left_anti")
-    base = _next_id(spark, list(history_paths) + [append_path], log_path)
-    first = reports.agg(F.min("poll_seq")).first()[0]
-    rows = reports.withColumn(
-        "id", F.lit(base) + (F.col("poll_seq") - F.lit(first if first is not None else 0))
-        * F.lit(POLL_ID_STRIDE) + F.col("position"))
-    staged = rows.select("poll_seq", *LOCATION_NAMES).checkpoint(eager=True)
-    if first is not None:
-        (staged.withColumn("departure_date", F.to_date(F.col(DEPARTURE)))
+    ids, repeated = _poll_ids(spark, polls, [*history_paths, append_path], log_path)
+    rows = (reports.join(ids, "poll_seq").withColumn("id", (F.col("first_id") + F.col("position")).cast("long"))
+            .select("poll_seq", *LOCATION_NAMES).checkpoint(eager=True))
+    staged = _missing_from(spark, rows, append_path).checkpoint(eager=True) if repeated else rows
+    if not staged.isEmpty():
+        (staged.select("poll_seq", *LOCATION_NAMES)
+         .withColumn("departure_date", F.to_date(F.col(DEPARTURE)))
          .hint("rebalance", "departure_date")
          .write.mode("append").partitionBy("departure_date").parquet(append_path))
-    log = (polls.join(staged.groupBy("poll_seq").agg(F.count(F.lit(1)).alias("n_appended"),
-                                                      F.max("id").alias("last_id")),
-                      "poll_seq", "left")
-           .withColumn("n_appended", F.coalesce("n_appended", F.lit(0)))
-           .withColumn("last_id", F.coalesce("last_id", F.lit(base - 1)))
-           .withColumn("appended_at", F.current_timestamp()))
+    log = (ids.join(rows.groupBy("poll_seq").agg(F.count(F.lit(1)).alias("n_appended"),
+                                                 F.max("id").alias("last_id")), "poll_seq", "left")
+           .select("poll_seq", F.coalesce("n_appended", F.lit(0)).alias("n_appended"),
+                   F.coalesce("last_id", F.col("first_id") - 1).alias("last_id"),
+                   F.current_timestamp().alias("appended_at")))
     log.repartition(1).write.mode("append").parquet(log_path)
     return staged.select(*LOCATION_NAMES)

@@ -59,6 +59,25 @@ def test_replay_after_lost_log_appends_nothing(spark, workdir):
     assert read_history(spark, [hist]).count() == first
 
 
+def test_replay_after_half_an_append_completes_it(spark, workdir):
+    import shutil
+
+    hist, log, quar = (os.path.join(workdir, n) for n in ("hist", "log", "quar"))
+    polls = polls_df(spark, [document_xml([
+        activity_xml(item="a"), activity_xml(item="b", departure="2024-01-16T08:15:00+00:00"),
+        activity_xml(item="c", bearing="")])])
+    ingest_polls(spark, polls, [], hist, log, quar)
+    rows = sorted((r.id, r.entry_id) for r in read_history(spark, [hist]).collect())
+    # As if the job had died with one of two days written, and no log.
+    shutil.rmtree(log)
+    shutil.rmtree(os.path.join(hist, "departure_date=2024-01-16"))
+    spark.catalog.clearCache()
+    (added,) = ingest_polls(spark, polls, [], hist, log, quar).collect()
+    assert added.entry_id == "b"
+    assert sorted((r.id, r.entry_id) for r in read_history(spark, [hist]).collect()) == rows
+    assert spark.read.parquet(quar).count() == 1
+
+
 def test_bounds_with_an_offset_and_fractions():
     from fleetpulse.sources.history import as_datetime
 
