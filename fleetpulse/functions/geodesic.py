@@ -6,9 +6,10 @@ coordinates to a vectorised NumPy kernel in Arrow batches (``pandas_udf``), so t
 iteration runs over whole arrays at once. Written as native columns instead, the
 unrolled iteration needs about sixty projections and ran ten times slower.
 
-The iteration converges quadratically except for nearly antipodal points, where it
-may not converge at all; the kernel returns the last change of the longitude
-difference so that such pairs can be flagged and checked.
+The iteration converges quickly except for nearly antipodal points. Those are solved by
+bisection on the azimuth at the first point, on which the longitude difference depends
+monotonically (Karney, Journal of Geodesy 87, 2013). The kernel also returns the
+iteration's last change, so that such pairs can be flagged.
 """
 
 from __future__ import annotations
@@ -30,11 +31,51 @@ WGS84_B = (1 - WGS84_F) * WGS84_A
 METRES_PER_MILE = 1609.344
 
 ITERATIONS = 10
+SETTLED = 1e-12    # radians of longitude; pairs that still change by more are solved by bisection
 
 # Ship this module's functions with the tasks, so executors need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _longitude_correction(s_alpha, sig, c2sm):
+    """Longitude difference on the auxiliary sphere less that on the ellipsoid."""
+    f, c2_alpha, s_sig, c_sig = WGS84_F, 1 - s_alpha * s_alpha, np.sin(sig), np.cos(sig)
+    C = f / 16 * c2_alpha * (4 + f * (4 - 3 * c2_alpha))
+    return (1 - C) * f * s_alpha * (sig + C * s_sig * (c2sm + C * c_sig * (-1 + 2 * c2sm * c2sm)))
+
+
+def _arc_miles(c2_alpha, sig, s_sig, c_sig, c2sm):
+    """Length of an arc ``sig`` of the auxiliary sphere on the ellipsoid."""
+    u_sq = c2_alpha * (WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2
+    A = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+    B = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+    d_sig = B * s_sig * (c2sm + B / 4 * (c_sig * (-1 + 2 * c2sm * c2sm)
+                                         - B / 6 * c2sm * (-3 + 4 * s_sig * s_sig)
+                                         * (-3 + 4 * c2sm * c2sm)))
+    return WGS84_B * A * (sig - d_sig) / METRES_PER_MILE
+
+
+def antipodal_miles(u1, u2, L):
+    """Distances for reduced latitudes and longitude differences, by bisection."""
+    # By symmetry the first point can be the one farther from the equator, and south of it.
+    swap = np.abs(u1) < np.abs(u2)
+    u1, u2 = np.where(swap, u2, u1), np.where(swap, u1, u2)
+    u1, u2 = np.minimum(-np.abs(u1), -1e-16), np.where(u1 > 0, -u2, u2)
+    s1, c1, s2, c2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    low, high = np.zeros_like(L), np.full_like(L, np.pi)
+    for _ in range(60):  # halves the interval down to the precision of a double
+        azimuth = (low + high) / 2
+        s_alpha, north = np.sin(azimuth) * c1, np.cos(azimuth) * c1
+        arc1 = np.arctan2(s1, north)
+        arc2 = np.arctan2(s2, np.sqrt(np.maximum(north ** 2 + (s1 - s2) * (s1 + s2), 0)))
+        sig, c2sm = arc2 - arc1, np.cos(arc1 + arc2)
+        lam = (np.arctan2(s_alpha * np.sin(arc2), np.cos(arc2))
+               - np.arctan2(s_alpha * np.sin(arc1), np.cos(arc1)))
+        short = lam - _longitude_correction(s_alpha, sig, c2sm) < np.abs(L)
+        low, high = np.where(short, azimuth, low), np.where(short, high, azimuth)
+    return _arc_miles(1 - s_alpha ** 2, sig, np.sin(sig), np.cos(sig), c2sm)
+
+
 def vincenty_miles(lat1, lon1, lat2, lon2, iterations: int = ITERATIONS):
     """Distances (miles) and last longitude-difference changes for arrays of pairs.
 
@@ -57,17 +98,13 @@ def vincenty_miles(lat1, lon1, lat2, lon2, iterations: int = ITERATIONS):
             s_alpha = np.where(s_sig == 0, 0.0, cu1 * cu2 * s_lam / s_sig)
             c2_alpha = 1 - s_alpha * s_alpha
             c2sm = np.where(c2_alpha == 0, 0.0, c_sig - 2 * su1 * su2 / c2_alpha)
-            C = f / 16 * c2_alpha * (4 + f * (4 - 3 * c2_alpha))
-            new = L + (1 - C) * f * s_alpha * (sig + C * s_sig * (c2sm + C * c_sig * (-1 + 2 * c2sm * c2sm)))
+            new = L + _longitude_correction(s_alpha, sig, c2sm)
             change, lam = np.abs(new - lam), new
         # The last pass above re-evaluated sigma and friends at the final lambda.
-        u_sq = c2_alpha * (WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2
-        A = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
-        B = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-        d_sig = B * s_sig * (c2sm + B / 4 * (c_sig * (-1 + 2 * c2sm * c2sm)
-                                             - B / 6 * c2sm * (-3 + 4 * s_sig * s_sig)
-                                             * (-3 + 4 * c2sm * c2sm)))
-        miles = np.where(s_sig == 0, 0.0, WGS84_B * A * (sig - d_sig) / METRES_PER_MILE)
+        miles = np.where(s_sig == 0, 0.0, _arc_miles(c2_alpha, sig, s_sig, c_sig, c2sm))
+    far = (change > SETTLED) | (np.abs(lam) > np.pi)
+    if far.any():
+        miles[far] = antipodal_miles(u1[far], u2[far], L[far])
     return miles, change
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import (finite_number, geodesic_solution, iso_instant, journey_key,
                                   round_half_even_3, vehicle_journey_date_key)
+from fleetpulse.functions.geodesic import vincenty_miles
 
 # WGS-84 distances in miles; the second and third follow from a * pi / 180 and the
 # quarter meridian.
@@ -82,3 +83,10 @@ def test_round_half_even(spark):
     got = [r[0] for r in df.select(round_half_even_3(F.col("x"))).collect()]
     assert got[:5] == [0.002, 0.004, 1.234, -0.002, 2.0]
     assert got[5] is None and math.isclose(got[6], 12.346)
+
+
+@pytest.mark.parametrize("lat, lon, metres", [
+    (0.0, 180.0, 20003931.459), (0.5, 179.5, 19936288.579), (0.5, 179.7, 19944127.421)])
+def test_nearly_antipodal_distances(lat, lon, metres):
+    miles, _ = vincenty_miles([0.0], [0.0], [lat], [lon])
+    assert abs(miles[0] * 1609.344 - metres) < 0.01
