@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,10 +88,15 @@ def hour_metadata(summaries: DataFrame) -> DataFrame:
             .select(*HOUR_GROUP, *[F.col(f"_first.{m}").alias(m) for m in HOUR_METADATA]))
 
 
-def hour_summaries(summaries: DataFrame, as_written: bool = False) -> DataFrame:
-    """Metadata and statistics per (direction_ref, hour) in one aggregation."""
-    ranked = with_median_ranks(_grouped(summaries), HOUR_GROUP, _MEDIANS)
-    return (ranked.groupBy(*HOUR_GROUP)
+def hour_summaries(summaries: DataFrame, as_written: bool = False,
+                   apart: Sequence[str] = ()) -> DataFrame:
+    """Metadata and statistics per (direction_ref, hour) in one aggregation.
+
+    Columns of ``apart``, for example the operator, are grouped by as well.
+    """
+    group = [*apart, *HOUR_GROUP]
+    ranked = with_median_ranks(_grouped(summaries), group, _MEDIANS)
+    return (ranked.groupBy(*group)
             .agg(_first_journey().alias("_first"), *_stats(as_written))
-            .select(*HOUR_GROUP, *[F.col(f"_first.{m}").alias(m) for m in HOUR_METADATA],
+            .select(*group, *[F.col(f"_first.{m}").alias(m) for m in HOUR_METADATA],
                     *HOUR_STAT_NAMES))

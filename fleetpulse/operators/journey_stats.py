@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def _statistics(median_of) -> list[Column]:
 
 
 def summarise_measured(measured: DataFrame, approximate: bool = False,
-                       accuracy: int = 10000) -> DataFrame:
+                       accuracy: int = 10000, apart: Sequence[str] = ()) -> DataFrame:
     """Aggregate ``with_segment_measures`` rows into the summary columns.
 
     Journeys without a timed segment give no row. With ``approximate`` the three
@@ -53,24 +55,24 @@ def summarise_measured(measured: DataFrame, approximate: bool = False,
         rows = measured
     else:
         median_of = median_agg
-        rows = with_median_ranks(measured, JOURNEY, MEASURES)
+        rows = with_median_ranks(measured, [*apart, *JOURNEY], MEASURES)
     first = (F.min_by(F.col("_meta"), F.col("seq")) if "_meta" in measured.columns
              else _first_report(_DESCRIPTIVE))
-    agg = (rows.groupBy(*JOURNEY)
+    agg = (rows.groupBy(*apart, *JOURNEY)
            .agg(first.alias("_first"), *_statistics(median_of))
            .where(F.col("num_points") > 0))
-    return agg.select(*[F.col(f"_first.{c}").alias(c) if c in _DESCRIPTIVE else F.col(c)
-                        for c in SUMMARY_NAMES])
+    return agg.select(*apart, *[F.col(f"_first.{c}").alias(c) if c in _DESCRIPTIVE else F.col(c)
+                                for c in SUMMARY_NAMES])
 
 
-def _slim(ordered: DataFrame) -> DataFrame:
+def _slim(ordered: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """Only what the statistics need; descriptive columns ride on the first report only.
 
     The rows are shuffled once more after the distance is computed, so keeping them
     narrow keeps that exchange small.
     """
     meta = F.when(F.col("seq") == 1, F.struct(*[F.col(c) for c in _DESCRIPTIVE]))
-    return ordered.select(*JOURNEY, "seq", "id", "timestamp", "prev_timestamp", "prev_lat",
+    return ordered.select(*apart, *JOURNEY, "seq", "id", "timestamp", "prev_timestamp", "prev_lat",
                           "prev_lon", "vehicle_lat", "vehicle_lon", meta.alias("_meta"))
 
 
@@ -85,6 +87,18 @@ def journey_summaries(locations: DataFrame, drop_threshold: int = 2,
     return summarise_measured(_slim(ordered).transform(with_segment_measures))
 
 
+def journey_summaries_by_operator(locations: DataFrame, drop_threshold: int = 2) -> DataFrame:
+    """``operator_ref`` and the summary columns of each operator's journeys.
+
+    Every operator's reports are summarised as if they were alone: operators share line
+    references, and a journey that two of them run jointly is reported by both.
+    Reports without an operator belong to no journey.
+    """
+    apart = ["operator_ref"]
+    ordered = ordered_journeys(locations.where(F.col("operator_ref").isNotNull()), drop_threshold, apart=apart)
+    return summarise_measured(_slim(ordered, apart).transform(with_segment_measures), apart=apart)
+
+
 def journey_summaries_approx(locations: DataFrame, drop_threshold: int = 2,
                              accuracy: int = 10000) -> DataFrame:
     """As ``journey_summaries`` with approximate medians for very long journeys."""

@@ -10,6 +10,8 @@ with journey ``2_3`` and line ``1_2`` with journey ``3`` make the same key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,9 +39,9 @@ def with_line_stem(df: DataFrame) -> DataFrame:
     return df.withColumn("line_stem", F.substring_index("line_ref", "_", 1))
 
 
-def co_partition(df: DataFrame) -> DataFrame:
+def co_partition(df: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """Hash-partition on the journey cell so all later windows need no shuffle."""
-    return df.transform(with_line_stem).repartition(*JOURNEY_CELL)
+    return df.transform(with_line_stem).repartition(*apart, *JOURNEY_CELL)
 
 
 def can_form_journeys(locations: DataFrame) -> DataFrame:
@@ -51,12 +53,13 @@ def can_form_journeys(locations: DataFrame) -> DataFrame:
     return locations.where(F.col(DEPARTURE).isNotNull() & F.col("line_ref").isNotNull())
 
 
-def dedup_reports(with_hour: DataFrame) -> DataFrame:
+def dedup_reports(with_hour: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """Keep the lowest ``id`` of each group of equal reports within a departure hour.
 
     Vehicle, operator and journey are deliberately not compared; nulls compare equal.
+    Reports that differ in a column of ``apart`` are never copies of each other.
     """
-    cell = [c for c in JOURNEY_CELL if c in with_hour.columns]
+    cell = [*apart, *[c for c in JOURNEY_CELL if c in with_hour.columns]]
     w = Window.partitionBy(*cell, *DEDUP_COLUMNS).orderBy("id")
     return (with_hour.withColumn("_dup_rank", F.row_number().over(w))
             .where(F.col("_dup_rank") == 1).drop("_dup_rank"))
@@ -81,23 +84,24 @@ def journey_report_counts(keyed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("num_reports")).select(KEY, "num_reports"))
 
 
-def dedup_reports_early(with_hour: DataFrame) -> DataFrame:
+def dedup_reports_early(with_hour: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """``dedup_reports`` as an aggregate: copies collapse map-side before any shuffle.
 
     Partial aggregation keeps one report per duplicate group in every input split, so
     a flood of copies of one report never reaches a single task; the price is that
     the result is partitioned by the duplicate group, not by the journey cell.
     """
-    others = [c for c in with_hour.columns if c not in DEDUP_COLUMNS and c != "hour"]
-    return (with_hour.groupBy("hour", *DEDUP_COLUMNS)
+    compared = [*apart, "hour", *DEDUP_COLUMNS]
+    others = [c for c in with_hour.columns if c not in compared]
+    return (with_hour.groupBy(*compared)
             .agg(F.min_by(F.struct(*others), "id").alias("_kept"))
-            .select(*[F.col(c) for c in with_hour.columns if c in DEDUP_COLUMNS or c == "hour"],
+            .select(*compared,
                     *[F.col(f"_kept.{c}").alias(c) for c in others])
             .select(*with_hour.columns))
 
 
 def ordered_journeys(locations: DataFrame, drop_threshold: int = 2,
-                     collapse_copies_early: bool = False) -> DataFrame:
+                     collapse_copies_early: bool = False, apart: Sequence[str] = ()) -> DataFrame:
     """Deduplicate, key, drop short and keyless journeys, and order each journey.
 
     Reports without a timestamp sort after the timed ones of their journey.
@@ -110,12 +114,15 @@ def ordered_journeys(locations: DataFrame, drop_threshold: int = 2,
     ``collapse_copies_early`` duplicates are removed by a partially aggregated
     ``groupBy`` first (see ``dedup_reports_early``) and journeys are shuffled on their
     key: one more shuffle, for feeds that re-serve reports in floods.
+
+    ``apart`` names columns, for example the operator, whose values are prepared
+    independently of each other, as if each had a table of its own.
     """
     hours = locations.transform(can_form_journeys).transform(with_departure_hour)
-    deduped = (hours.transform(dedup_reports_early).transform(with_line_stem) if collapse_copies_early
-               else hours.transform(co_partition).transform(dedup_reports))
+    deduped = (hours.transform(dedup_reports_early, apart).transform(with_line_stem) if collapse_copies_early
+               else hours.transform(co_partition, apart).transform(dedup_reports, apart))
     keyed = deduped.transform(with_journey_keys).where(F.col(KEY).isNotNull())
-    w = Window.partitionBy(*JOURNEY).orderBy(F.col("timestamp").asc_nulls_last(), "id")
+    w = Window.partitionBy(*apart, *JOURNEY).orderBy(F.col("timestamp").asc_nulls_last(), "id")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (keyed
             .withColumn("_journey_size", F.count(F.lit(1)).over(whole))

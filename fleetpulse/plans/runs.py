@@ -1,8 +1,8 @@
 """Standard runs of every job over a folder of tables.
 
-Each ``run_*`` function takes a session and a folder holding the three tables as
-``feed_polls.parquet``, ``bus_location.parquet`` and ``journey_summary.parquet``,
-and returns the job's result as a DataFrame. Parameters default to the values of
+Each ``run_*`` function takes a session and a folder holding the tables as
+``feed_polls.parquet``, ``bus_location.parquet``, ``partner_location.parquet``,
+``journey_summary.parquet`` and ``summary_runs.parquet``, and returns the job's result as a DataFrame. Parameters default to the values of
 the standard run (operator KTRX, report start 2024-03-06, and so on). Jobs that
 write do so into fresh folders under the session's checkpoint folder.
 """
@@ -19,6 +19,7 @@ from fleetpulse.operators import hour_stats as hours
 from fleetpulse.operators import journey_stats as stats
 from fleetpulse.operators import journeys as jr
 from fleetpulse.operators import reports as rp
+from fleetpulse.operators import service_quality as quality
 from fleetpulse.operators import snapshot as snap
 from fleetpulse.plans import reporting, summarise
 from fleetpulse.plans.ingest import ingest_polls
@@ -43,6 +44,12 @@ def locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "bus_location")).select(*LOCATION_NAMES)
 
 
+def all_operators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location history together with that of partner operators."""
+    partners = spark.read.parquet(table_path(data_dir, "partner_location")).select(*LOCATION_NAMES)
+    return locations(spark, data_dir).unionByName(partners)
+
+
 def polls(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return siri.read_polls(spark, table_path(data_dir, "feed_polls"), spark.sparkContext.defaultParallelism)
@@ -298,6 +305,32 @@ def run_hour_summaries_as_written(spark, data_dir):
     return hours.hour_summaries(stats.journey_summaries(locations(spark, data_dir)), as_written=True)
 
 
+def run_journey_summaries_by_operator(spark, data_dir):
+    return stats.journey_summaries_by_operator(all_operators(spark, data_dir))
+
+
+def run_hour_summaries_by_operator(spark, data_dir):
+    summaries = stats.journey_summaries_by_operator(all_operators(spark, data_dir))
+    return hours.hour_summaries(summaries, apart=["operator_ref"])
+
+
+def run_departure_punctuality(spark, data_dir):
+    return quality.departure_punctuality(locations(spark, data_dir))
+
+
+def run_excess_waiting_time(spark, data_dir):
+    return quality.excess_waiting_time(locations(spark, data_dir))
+
+
+def run_speed_map(spark, data_dir):
+    return quality.speed_map(locations(spark, data_dir))
+
+
+def run_late_report_days(spark, data_dir):
+    runs = spark.read.parquet(table_path(data_dir, "summary_runs"))
+    return summarise.late_report_days(locations(spark, data_dir), runs)
+
+
 def run_departure_bounds(spark, data_dir):
     return summarise.departure_bounds(locations(spark, data_dir))
 

@@ -96,6 +96,21 @@ def backfill_complete_days(spark: SparkSession, history_paths: Sequence[str],
     replace_range(spark, table, summaries_for_range(history, start, end), start, end)
 
 
+def late_report_days(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per departure day: reports that arrived after the day was last summarised.
+
+    ``runs`` logs per departure date the highest report id that a summarising run had
+    seen. All reports of a day that no run has read are late. Arrival is judged by id.
+    """
+    days = history.where(F.col(DEPARTURE).isNotNull()).select("id", F.to_date(DEPARTURE).alias("departure_date"))
+    seen = (runs.groupBy("departure_date").agg(F.max("last_location_id").alias("last_location_id")))
+    late = F.col("last_location_id").isNull() | (F.col("id") > F.col("last_location_id"))
+    # One row per calendar day, so the reports can be counted map-side without a shuffle of their own.
+    return (days.join(F.broadcast(seen), "departure_date", "left")
+            .groupBy("departure_date", "last_location_id")
+            .agg(F.count(F.lit(1)).alias("n_reports"), F.count_if(late).alias("n_late")))
+
+
 def _differs(a: Column, b: Column, is_double: bool) -> Column:
     if is_double:
         close = F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))

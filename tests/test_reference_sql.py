@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from fleetpulse.operators import journey_sql, report_sql
+from fleetpulse.operators import journey_sql, report_sql, service_quality_sql
 from fleetpulse.plans import runs
 from fleetpulse.sources import history_sql
 from tests.compare import assert_same_rows, duckdb_frame
@@ -42,6 +42,12 @@ CASES = [
     ("hour_metadata", report_sql.HOUR_METADATA_SQL, ["direction_ref", "hour"]),
     ("hour_summaries", report_sql.HOUR_SUMMARIES_SQL, ["direction_ref", "hour"]),
     ("hour_summaries_as_written", report_sql.HOUR_SUMMARIES_AS_WRITTEN_SQL, ["direction_ref", "hour"]),
+    ("departure_punctuality", service_quality_sql.DEPARTURE_PUNCTUALITY_SQL,
+     ["operator_ref", "line_ref", "direction_ref", "hour_num"]),
+    ("excess_waiting_time", service_quality_sql.EXCESS_WAITING_TIME_SQL,
+     ["operator_ref", "line_ref", "direction_ref", "origin_ref", "departure_date"]),
+    ("speed_map", service_quality_sql.SPEED_MAP_SQL, ["lat_cell", "lon_cell", "hour_num"]),
+    ("late_report_days", service_quality_sql.LATE_REPORT_DAYS_SQL, ["departure_date"]),
 ]
 
 
@@ -52,6 +58,6 @@ def test_query_matches_reference_sql(spark, folder, name, sql, key):
     if not os.path.isdir(folder_path):
         pytest.skip(f"no {folder} tables")
     tables = {t: os.path.join(folder_path, f"{t}.parquet")
-              for t in ("bus_location", "journey_summary", "feed_polls")}
+              for t in ("bus_location", "journey_summary", "feed_polls", "summary_runs")}
     got = getattr(runs, f"run_{name}")(spark, folder_path)
     assert_same_rows(got, duckdb_frame(sql, tables), key)
