@@ -105,3 +105,24 @@ def test_stream_from_landed_xml_files_equals_batch(spark, workdir):
                          b["hist"], b["log"], b["quar"]).collect()
     assert sorted((r.entry_id, r.id) for r in streamed) == sorted((r.entry_id, r.id) for r in batch)
     assert len(streamed) == 5
+
+
+def test_a_backlog_in_small_triggers_publishes_the_same(spark, workdir):
+    landing = os.path.join(workdir, "xml")
+    os.makedirs(landing)
+    for i in range(1, 8):
+        path = os.path.join(landing, f"OPER_20240115T08{20 + i}00_{i}.xml")
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(document_xml([activity_xml(vehicle=f"V{i}")]))
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    found = []
+    for files in (3, None):
+        pubs, pub, ck = (os.path.join(workdir, f"{n}{files}") for n in ("pubs", "pub", "ck"))
+        _run(start_throttled_publish(spark, landing, pubs, pub, ck, n=3, available_now=True, landing_format="xml",
+                                     max_files_per_trigger=files, object_name="current.json"))
+        with gzip.open(os.path.join(pub, "OPER", "current.json"), "rt") as f:
+            live = f.read()
+        found.append((sorted(tuple(r) for r in spark.read.parquet(pubs).drop("batch_id").collect()), live))
+    assert found[0] == found[1]
+    assert [r[1:3] for r in found[0][0]] == [(3, 3), (6, 6)]
+    assert os.listdir(os.path.join(workdir, "pub3", "OPER")).count("current.json") == 1
