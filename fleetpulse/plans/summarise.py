@@ -118,32 +118,27 @@ def _differs(a: Column, b: Column, is_double: bool) -> Column:
     return ~a.eqNullSafe(b)
 
 
-def stale_days(stored: DataFrame, history: DataFrame,
-               computed: DataFrame | None = None) -> DataFrame:
-    """Per complete departure day: how stored summaries differ from recomputed ones.
+FINDINGS = ("departure_date date, n_stored bigint, n_computed bigint, n_missing bigint, n_extra bigint, "
+            "n_changed bigint, stale boolean")
 
-    ``computed`` may pass summaries already computed for the complete days.
+
+def stale_days(stored: DataFrame, computed: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
+    """Per day of [first, end): how stored summaries differ from recomputed ones.
+
+    ``stored`` is the summary table with its ``departure_date`` partitions, of which
+    only the days in question are read. Stored rows without a key are always extra.
     """
-    spark = stored.sparkSession
-    rng = complete_day_range(history)
-    if rng is None:
-        return spark.createDataFrame(
-            [], "departure_date date, n_stored bigint, n_computed bigint, n_missing bigint, "
-                "n_extra bigint, n_changed bigint, stale boolean")
-    first, end = rng
-    days = spark.range(1).select(F.explode(F.sequence(
-        F.lit(first), F.lit(end - dt.timedelta(days=1)))).alias("departure_date"))
-    if computed is None:
-        computed = summaries_for_range(history, *(dt.datetime.combine(d, dt.time()) for d in rng))
-    in_days = F.col("departure_date").between(F.lit(first), F.lit(end - dt.timedelta(days=1)))
-    c = computed.withColumn("departure_date", F.to_date("hour")).where(in_days)
-    s = stored.withColumn("departure_date", F.to_date("hour")).where(in_days)
+    last = end - dt.timedelta(days=1)
+    days = stored.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("departure_date"))
+    in_days = F.col("departure_date").between(F.lit(first), F.lit(last))
+    c = computed.withColumns({"departure_date": F.to_date("hour"), "_join": F.col(KEY)}).where(in_days)
+    # Rows without a key match nothing; their ids keep them from hashing to one partition.
+    s = stored.where(in_days).withColumn("_join", F.coalesce(KEY, F.col("id").cast("string")))
     types = dict(stored.dtypes)
-    # Stored rows without a key are always extra; keep them out of the join so they
-    # do not all hash to one partition.
-    joined = s.where(F.col(KEY).isNotNull()).alias("s").join(
+    joined = s.alias("s").join(
         c.alias("c"), (F.col("s.departure_date") == F.col("c.departure_date"))
-        & (F.col(f"s.{KEY}") == F.col(f"c.{KEY}")), "full_outer")
+        & (F.col("s._join") == F.col("c._join")) & (F.col(f"s.{KEY}") == F.col(f"c.{KEY}")), "full_outer")
     changed = F.lit(False)
     for col in SUMMARY_NAMES:
         changed = changed | _differs(F.col(f"s.{col}"), F.col(f"c.{col}"), types[col] == "double")
@@ -152,10 +147,7 @@ def stale_days(stored: DataFrame, history: DataFrame,
         F.coalesce("s.departure_date", "c.departure_date").alias("departure_date"),
         has_s.alias("has_s"), F.when(has_c, F.col(f"c.{KEY}")).alias("computed_key"),
         F.when(has_s & has_c & changed, F.col(f"c.{KEY}")).alias("changed_key"))
-    keyless = s.where(F.col(KEY).isNull()).select(
-        "departure_date", F.lit(True).alias("has_s"), F.lit(None).cast("string").alias("computed_key"),
-        F.lit(None).cast("string").alias("changed_key"))
-    counts = pairs.unionByName(keyless).groupBy("departure_date").agg(
+    counts = pairs.groupBy("departure_date").agg(
         F.count_if("has_s").alias("n_stored"),
         F.count_distinct("computed_key").alias("n_computed"),
         F.count_if(F.col("computed_key").isNotNull() & ~F.col("has_s")).alias("n_missing"),
@@ -169,15 +161,6 @@ def stale_days(stored: DataFrame, history: DataFrame,
     return out.withColumn("stale", (F.col("n_missing") + F.col("n_extra") + F.col("n_changed")) > 0)
 
 
-def summaries_of_complete_days(history: DataFrame) -> DataFrame:
-    """Journey summaries of every complete departure day (none when there are none)."""
-    rng = complete_day_range(history)
-    if rng is None:
-        return journey_summaries(history.limit(0))
-    start, end = (dt.datetime.combine(d, dt.time()) for d in rng)
-    return summaries_for_range(history, start, end)
-
-
 def resummarise_stale_days(spark: SparkSession, history_paths: Sequence[str],
                            table: str) -> DataFrame:
     """Find stale complete days and rewrite only those. Returns the findings.
@@ -188,8 +171,12 @@ def resummarise_stale_days(spark: SparkSession, history_paths: Sequence[str],
     ensure_utc(spark)
     checkpoint_root(spark)
     history = read_history(spark, history_paths)
-    computed = summaries_of_complete_days(history).checkpoint(eager=True)
-    findings = stale_days(read_summaries(spark, table), history, computed).checkpoint(eager=True)
+    days = complete_day_range(history)
+    if days is None:
+        return spark.createDataFrame([], FINDINGS)
+    start, end = (dt.datetime.combine(d, dt.time()) for d in days)
+    computed = summaries_for_range(history, start, end).checkpoint(eager=True)
+    findings = stale_days(read_summaries(spark, table), computed, *days).checkpoint(eager=True)
     stale = [r[0] for r in findings.where("stale").select("departure_date").collect()]
     if stale:
         replace_days(spark, table, computed, stale)
