@@ -80,7 +80,8 @@ def test_similar_documents_match_all_pairs(docs, monkeypatch, k, percent, paired
     assert {r.doc_id: (r.n_shingles, r.n_links, r.component_id) for r in got} == want
 
 
-def test_language_model_scores_match_counts(docs):
+@pytest.mark.parametrize("frequent_words", [100_000, 300, 0])
+def test_language_model_scores_match_counts(docs, frequent_words):
     rows = [(r[0], words((r[1] or "").lower())) for r in corpus() if r[0] is not None]
     pairs = [(i, list(zip(["<start>"] + w, w))) for i, w in rows]
     one = collections.Counter(x for _, w in rows for x in w)
@@ -90,7 +91,7 @@ def test_language_model_scores_match_counts(docs):
     held = collections.Counter(p for _, ps in pairs for p in set(ps))
     score = lambda p: math.log(two[p] / one[p[0]] if held[p] > 1 else 0.4 * one[p[1]] / total)
     want = {i: (len(ps), sum(map(score, ps))) for i, ps in pairs}
-    for r in language_model_scores(docs).collect():
+    for r in language_model_scores(docs, frequent_words).collect():
         assert r.n_words == want[r.doc_id][0]
         assert r.log_score == pytest.approx(want[r.doc_id][1], abs=1e-9)
         assert (r.perplexity is None) == (r.n_words == 0)
