@@ -13,9 +13,12 @@ Documents with equal shingle sets form one class, and classes are joined in thre
    parity sketches do: each shingle flips one bit, so two sets differ in at least as many
    shingles as their sketches in bits. Chance pairs would otherwise chain unrelated
    documents. Where many sets share one signature, their sketches are compared together
-   and no pairs are listed. The connected components are the candidate clusters.
+   and only stars of alike sets are listed. The connected components are the candidate
+   clusters.
 3. *Exact verification.* Inside a cluster all sets are compared by matrix products.
-   A large cluster is cut into blocks, and pairs of blocks are separate groups.
+
+Many sets on one signature, and large clusters, are cut into blocks of bounded size, and
+pairs of blocks are separate groups.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.components import EDGES, connected_components, local_roots
@@ -39,7 +42,7 @@ CHANCE_MATCH_COST = 20     # cost of a segment with few shingles, in signatures
 PAIRED_SETS = 32           # most sets on one signature that are paired with one another
 MATCH_PARTS = 8            # parts in which a bucket's signatures are matched
 ALIKE_ROWS = 512           # rows of a sketch comparison held at once
-BLOCK_SETS = 1000          # sets and shingles in one block of a large cluster
+BLOCK_SETS = 1000          # sets and shingles in one block of a large cluster or signature
 BLOCK_SHINGLES = 1_000_000
 PENDING_SIGNATURES = 1 << 19
 U = np.uint64
@@ -248,21 +251,23 @@ def _plausible(percent: int):
 
 
 def _alike(percent: int):
-    """Link the sets on one signature whose sketches do not rule out the similarity."""
+    """Link the sets of two blocks on one signature whose sketches do not rule out the similarity."""
     def alike(table: pa.Table) -> pa.Table:
         found = [np.frombuffer(x, np.uint8) for x in table.column("x").to_pylist()]
         width = min(map(len, found))
         folded = np.stack([np.bitwise_xor.reduce(x.reshape(-1, width), axis=0) for x in found])
         bits = np.unpackbits(folded, axis=1).astype(np.float32) * 2 - 1
         n, key = table.column("n").to_numpy(), table.column("b").to_numpy()
+        left, right = (np.flatnonzero(table.column("block").to_numpy() == table.column(c).to_numpy()) for c in "ij")
         root = np.arange(len(n))
-        for at in range(0, len(n), ALIKE_ROWS):
-            rows = slice(at, at + ALIKE_ROWS)
-            differ = (8 * width - bits[rows] @ bits.T) / 2
-            a, b = np.nonzero((100 + percent) * differ <= (100 - percent) * (n[rows, None] + n))
-            apart = root[a + at] != root[b]
+        for at in range(0, len(left), ALIKE_ROWS):
+            rows = left[at:at + ALIKE_ROWS]
+            differ = (8 * width - bits[rows] @ bits[right].T) / 2
+            a, b = np.nonzero((100 + percent) * differ <= (100 - percent) * (n[rows, None] + n[right]))
+            a, b = root[rows[a]], root[right[b]]
+            apart = a != b
             if apart.any():
-                root = root[local_roots(len(n), root[a[apart] + at], root[b[apart]])[root]]
+                root = local_roots(len(n), a[apart], b[apart])[root]
         own = key[root] != key
         return pa.table({"a": key[own], "b": key[root][own]})
     return alike
@@ -330,6 +335,18 @@ def _verify(percent: int):
     return verify
 
 
+def _blocks(shingles: str) -> Column:
+    """Number of blocks for a group of sets with these numbers of shingles."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum(shingles) / BLOCK_SHINGLES)).cast("int")
+
+
+def _in_block_pairs(sets: DataFrame) -> DataFrame:
+    """Each set once for every pair (i, j) of its group's blocks that has its own block."""
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                        lambda x: F.struct(F.least(x, "block").alias("i"), F.greatest(x, "block").alias("j")))
+    return sets.withColumn("pair", F.explode(pairs)).select("*", "pair.i", "pair.j").drop("pair")
+
+
 def _links(texts: DataFrame, classes: DataFrame, shingles: int, largest: int, k: int, percent: int) -> DataFrame:
     """(a, b, links): verified edges between classes, and documents linked to a's class."""
     plan, buckets = Plan(percent, largest), max(64, math.ceil(shingles / 2_000_000))
@@ -340,24 +357,24 @@ def _links(texts: DataFrame, classes: DataFrame, shingles: int, largest: int, k:
     pairs = (matches.where("not many").join(one, "a").join(other, "b")
              .where(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
              .mapInArrow(_plausible(percent), EDGES))
-    together = (matches.where("many").join(other.select("b", F.col("m").alias("n"), F.col("y").alias("x")), "b")
-                .groupBy("a").applyInArrow(_alike(percent), EDGES))
+    many = matches.where("many").select("a", "b").join(other.select("b", F.col("m").alias("n"), F.col("y").alias("x")), "b")
+    large = stored(many.groupBy("a").agg(_blocks("n").alias("blocks")).where("blocks > 1"), "large-signatures")
+    together = (_in_block_pairs(many.join(broadcast_if_small(large, 12), "a", "left")
+                                .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+                                .withColumn("block", F.expr("int(pmod(xxhash64(b), blocks))")))
+                .groupBy("a", "i", "j").applyInArrow(_alike(percent), EDGES))
     clusters = stored(connected_components(pairs.union(together)), "clusters")
     sizes = stored(classes.join(clusters, F.col("set_key") == F.col("node")).groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
-        .cast("int").alias("blocks")), "cluster-sizes")
+        _blocks("n_shingles").alias("blocks")), "cluster-sizes")
     wanted = stored(
         clusters.join(sizes, "component").join(classes, F.col("set_key") == F.col("node"))
         .select("doc_id", "text_key", "set_key", "copies", F.col("component").alias("cluster"), "blocks",
                 F.expr("int(pmod(xxhash64(set_key), blocks))").alias("block")), "cluster-members")
     names = ["set_key", "copies", "cluster", "blocks", "block"]
     types = "set_key long, copies long, cluster long, blocks int, block int, shingles binary"
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                        lambda x: F.struct(F.least(x, "block").alias("i"), F.greatest(x, "block").alias("j")))
     task = F.when(F.col("blocks") > 1, F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(8 * buckets)))
-    return (texts.join(broadcast_if_small(wanted, 80), ["doc_id", "text_key"])
-            .select(*names, "text").mapInArrow(_wanted_sets(k, names), types)
-            .withColumn("pair", F.explode(pairs)).select("*", "pair.i", "pair.j").drop("pair")
+    return (_in_block_pairs(texts.join(broadcast_if_small(wanted, 80), ["doc_id", "text_key"])
+                            .select(*names, "text").mapInArrow(_wanted_sets(k, names), types))
             .groupBy(task, "i", "j").applyInArrow(_verify(percent), "a long, b long, links long"))
 
 

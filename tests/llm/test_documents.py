@@ -80,6 +80,25 @@ def test_similar_documents_match_all_pairs(docs, monkeypatch, k, percent, paired
     assert {r.doc_id: (r.n_shingles, r.n_links, r.component_id) for r in got} == want
 
 
+def test_many_near_copies_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 5)
+    whole = jaccard_join._alike
+
+    def bounded(percent):
+        compare = whole(percent)
+
+        def alike(table):
+            assert table.num_rows <= 30, "more sets than two blocks hold"
+            return compare(table)
+        return alike
+
+    monkeypatch.setattr(jaccard_join, "_alike", bounded)
+    base = " ".join(f"w{i}" for i in range(100))
+    copies = spark.createDataFrame([(i, f"{base} end{i}") for i in range(80)], "doc_id long, text string")
+    got = jaccard_join.similar_documents(copies, 4, 85).collect()
+    assert [(r.n_links, r.component_id) for r in got] == [(79, 0)] * 80
+
+
 @pytest.mark.parametrize("frequent_words", [100_000, 300, 0])
 def test_language_model_scores_match_counts(docs, frequent_words):
     rows = [(r[0], words((r[1] or "").lower())) for r in corpus() if r[0] is not None]
