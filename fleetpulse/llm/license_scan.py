@@ -6,7 +6,8 @@ MinHash value each. A window that holds at least ``LEAST_SHARE`` of a notice has
 similarity of 0.4 or more to it, so with 16 bands it is missed less than once in 3,000
 times. Windows that share no shingle with any notice can't share a value either and are
 passed over before any MinHash is computed. Retrieved notices are verified exactly: the
-share of their shingles that stand around the window.
+share of their shingles that stand around the window. Notices of related licenses differ in
+a word or two, so the words that name the license and its version must stand there unbroken.
 
 All work is done by column expressions and joins.
 """
@@ -23,29 +24,38 @@ SHINGLE_WORDS = 3  # the shortest notice has three words
 BANDS = 16
 LEAST_SHARE = 0.8
 
-# License and a notice by which documents state it.
+# License, a notice by which documents state it, and the words of it that tell the license.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0",
+     "the Apache License, Version 2.0"),
+    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at", None),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("LGPL", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
-    ("MIT", "Released under the MIT License"),
+            "that the following conditions are met", None),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0",
+     "CC BY 4.0"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0",
+     "CC BY-NC 4.0"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0",
+     "CC BY-SA 4.0"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3",
+     "GNU General Public License, version 3"),
+    ("GPL", "under the terms of the GNU General Public License as published by the Free Software Foundation",
+     "GNU General Public License as published"),
+    ("LGPL", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+     "GNU Lesser General Public License as published"),
+    ("MIT", "Released under the MIT License",
+     "under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("proprietary", "All rights reserved"),
+            "associated documentation files", None),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+     "Mozilla Public License, v. 2.0"),
+    ("proprietary", "All rights reserved", None),
 ]
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    """The built-in notices as a table (license, text)."""
-    return spark.createDataFrame(NOTICES, "license string, text string")
+    """The built-in notices as a table (license, text, name)."""
+    return spark.createDataFrame(NOTICES, "license string, text string, name string")
 
 
 def _shingles(text: Column) -> Column:
@@ -62,7 +72,8 @@ def _bands(shingles: Column) -> Column:
 def scan(docs: DataFrame, known: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """(doc_id, text_key, license, notice, start, share) for each notice found in a document.
 
-    ``docs`` has doc_id and text, ``known`` license and text. A notice is found if at least
+    ``docs`` has doc_id and text, ``known`` license and text. It can also have ``name``, three
+    or more words of the notice that must stand in the document unbroken. A notice is found if at least
     ``least_share`` of its distinct word triples stand together; letters are compared in
     lower case and punctuation is ignored. ``share`` is the largest such share and
     ``start`` the index of the first word of a window that has it. Notices of fewer than
@@ -72,8 +83,10 @@ def scan(docs: DataFrame, known: DataFrame, least_share: float = LEAST_SHARE) ->
     texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long"), "text", text_key(F.col("text")).alias("text_key"))
     key = ["doc_id", "text_key"]
+    name = F.col("name") if "name" in known.columns else F.lit(None).cast("string")
     known = stored(
-        known.select("license", F.col("text").alias("notice")).dropna().distinct()
+        known.select("license", F.col("text").alias("notice"), _shingles(name).alias("name"))
+        .dropna(subset=["license", "notice"]).distinct()
         .withColumn("known", F.array_distinct(_shingles(F.col("notice")))).where("size(known) > 0")
         .withColumn("length", F.expr("int(power(2, ceil(log2(size(known)))))")), "notices")
     triples = stored(known.select("length", F.explode("known").alias("shingle")).distinct(), "notice-triples")
@@ -92,11 +105,14 @@ def scan(docs: DataFrame, known: DataFrame, least_share: float = LEAST_SHARE) ->
     held = F.slice("shingles", (F.col("start") + 1).cast("int"), F.col("length"))
     bands = (windows.join(shingles, key)
              .select(*key, "length", "start", around.alias("around"), F.explode(_bands(held)).alias("band")))
-    index = known.select("license", "notice", "known", "length", F.explode(_bands(F.col("known"))).alias("band"))
+    index = known.select("license", "notice", "name", "known", "length", F.explode(_bands(F.col("known"))).alias("band"))
+    named = (F.size("name") == 0) | (F.size(F.filter("around", lambda shingle, i: (shingle == F.get("name", F.lit(0))) & (
+        F.slice("around", i + 1, F.size("name")) == F.col("name")))) > 0)
     share = F.size(F.array_intersect("known", "around")) / F.size("known")
-    return (bands.join(broadcast_if_small(stored(index, "notice-bands"), 64 + 8 * F.size("known") + F.length("notice")),
+    return (bands.join(broadcast_if_small(stored(index, "notice-bands"), 64 + 8 * (F.size("known") + F.size("name")) + F.length("notice")),
                        ["length", "band"])
-            .select(*key, "license", "notice", "start", share.alias("share")).where(F.col("share") >= least_share)
+            .select(*key, "license", "notice", "start", share.alias("share"), F.when(share >= least_share, named).alias("named"))
+            .where("named")
             .groupBy(*key, "license", "notice")
             .agg(F.max(F.struct("share", (-F.col("start")).alias("before"))).alias("best"))
             .select(*key, "license", "notice", (-F.col("best.before")).alias("start"), "best.share"))

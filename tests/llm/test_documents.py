@@ -136,10 +136,22 @@ def test_licenses_are_found_in_long_texts(spark, docs):
     got = {(r.doc_id, r.notice) for r in scan(spark.createDataFrame(made, "doc_id long, text string"), notices(spark)).collect()}
     want = {(1, "Released under the MIT License"), (2, "All rights reserved")}
     want |= {(10 + i, r.text) for i, r in enumerate(notices(spark).collect())}
-    assert want <= got and not {3, 4, 5} & {d for d, _ in got}
+    assert got == want
     assert scan(docs, notices(spark)).count() == 0
 
 
+def test_related_licenses_are_told_apart(spark):
+    header = "under the terms of the GNU {} as published by the Free Software Foundation"
+    made = [(1, header.format("General Public License"), {"GPL"}), (2, header.format("Lesser General Public License"), {"LGPL"}),
+            (3, header.format("Affero General Public License"), set()),
+            (4, "This work is licensed under the GNU General Public License, version 2", set()),
+            (5, "This work is licensed under the GNU General Public License, version 3", {"GPL-3.0"}),
+            (6, header.format("Lesser General Public License") + ". See the GNU General Public License too.", {"LGPL"})]
+    docs = spark.createDataFrame([r[:2] for r in made], "doc_id long, text string")
+    got = {(r.doc_id, r.license) for r in scan(docs, notices(spark)).collect()}
+    assert got == {(i, name) for i, _, names in made for name in names}
+
+
 def test_segments_are_the_maximal_ones():
     assert toxicity.segments(np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0])) == [
         (0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
