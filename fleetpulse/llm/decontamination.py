@@ -4,14 +4,15 @@ A seed is a hash of five words out of nine; the mask says which four are ignored
 three masks below, any passage of at least 15 words of which a fifth were replaced still
 shares a seed with its original (checked over all replacements of 3 words in 15 and 4 in
 20). Seeds of documents and benchmark items are joined, and each hit fixes how the item
-lies on the document. All words of the two are then compared in place.
+lies on the document. All words of the two are then compared in place, and a stretch of
+them that agrees well enough is a leak, so partly quoted items are found too.
 
 All work is done by column expressions and joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.native_words import bound, runs, word_hashes
@@ -20,6 +21,7 @@ from fleetpulse.llm.tables import broadcast_if_small, stored, text_key
 SPAN = 9
 MASKS = [[0, 1, 2, 3, 8], [0, 1, 3, 5, 8], [0, 5, 6, 7, 8]]
 LEAST_SHARE = 0.8
+LEAST_STRETCH = 15  # words that must agree; of a shorter item, all its words
 
 
 def _seeds(df: DataFrame, *keep: str) -> DataFrame:
@@ -31,13 +33,35 @@ def _seeds(df: DataFrame, *keep: str) -> DataFrame:
             .select(*keep, "seed", F.expr("int(place % places)").alias("at")))
 
 
+def _agrees(equal: Column, least_share: float) -> Column:
+    """Whether LEAST_STRETCH or more words in a row have the share of equal ones.
+
+    The best stretch that ends at a word either has the least length or prolongs the best
+    one that ends at the word before. Stretches are rated by their surplus of equal words.
+    """
+    length = F.least(F.lit(LEAST_STRETCH), F.size(equal))
+    surplus = lambda i: F.coalesce(F.get(equal, i).cast("double") - least_share, F.lit(0.0))
+    state = lambda last, ending, best: F.struct(last.alias("last"), ending.alias("ending"), best.alias("best"))
+
+    def step(s: Column, i: Column) -> Column:
+        last = s["last"] + surplus(i) - surplus(i - length)
+        ending = F.when(i >= length - 1, F.greatest(last, s["ending"] + surplus(i))).otherwise(s["ending"])
+        return state(last, ending, F.greatest(s["best"], ending))
+
+    none = F.lit(-1e9)
+    return F.aggregate(F.sequence(F.lit(0), F.size(equal) - 1), state(F.lit(0.0), none, none), step,
+                       lambda s: s["best"] > -1e-6)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """(doc_id, text_key, item_id, start, n_words, n_equal) for each benchmark item in a document.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. An item is found if at
-    least ``least_share`` of its words stand in the document, in place; ``start`` is the
-    index of its first word there, words being runs of letters and digits in lower case.
-    An item found at several places gives a row for each. Items of fewer than nine words
+    least ``least_share`` of its words, or of any 15 or more of them in a row, stand in the
+    document, in place. ``start`` is the index of its first word there, words being runs of
+    letters and digits in lower case; it is negative if the document begins inside the item.
+    ``n_equal`` counts all words in place. An item found at several places gives a row for
+    each, and so do the parts before and after an inserted or missing word. Items of fewer than nine words
     are too short to tell from ordinary text and are not searched. Null texts, and rows
     without an id, match nothing. Repeated rows of either table count once. ``text_key``
     is ``xxhash64(text)``. Other columns are not read.
@@ -55,16 +79,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
     words = texts.join(broadcast_if_small(found, 32), ["doc_id", "text_key"]).select(
         "doc_id", "text_key", word_hashes(F.col("text")).alias("words"))
     items = items.select("item_id", F.xxhash64("item").alias("item_key"), "item")
-    equal = F.size(F.filter(F.sequence(F.lit(0), F.size("item") - 1),
-                            lambda i: F.get("words", i + F.col("start")) == F.get("item", i)))
+    equal = F.transform("item", lambda word, i: F.coalesce(F.get("words", i + F.col("start")) == word, F.lit(False)).cast("int"))
+    rated = bound(equal, lambda e: F.struct(F.size(F.filter(e, lambda x: x == 1)).alias("n_equal"),
+                                            _agrees(e, least_share).alias("agrees")))
     return (hits.join(broadcast_if_small(items, 32 + 8 * F.size("item")), ["item_id", "item_key"])
             .join(stored(words, "words-hit"), ["doc_id", "text_key"])
-            .select("doc_id", "text_key", "item_id", "start", F.size("item").alias("n_words"), equal.alias("n_equal"))
-            .where(F.col("n_equal") >= least_share * F.col("n_words")).distinct())
+            .select("doc_id", "text_key", "item_id", "start", F.size("item").alias("n_words"), rated.alias("rated"))
+            .where("rated.agrees").select("doc_id", "text_key", "item_id", "start", "n_words", "rated.n_equal").distinct())
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
-    """The documents that hold no benchmark item; see find_leaks."""
+    """The documents that hold no benchmark item or long part of one; see find_leaks."""
     leaks = stored(find_leaks(docs, benchmark, least_share).select(
         F.col("doc_id").alias("_llm_doc"), F.col("text_key").alias("_llm_key")).distinct(), "leaks")
     return docs.join(broadcast_if_small(leaks, 32), (docs["doc_id"] == F.col("_llm_doc")) & (

@@ -129,6 +129,19 @@ def test_leaks_are_found_with_replaced_words(spark, docs):
     assert without_leaks(docs, benchmark).count() == docs.count()
 
 
+def test_partly_quoted_items_are_leaks(spark):
+    item = [f"q{i}" for i in range(59)]
+    other = [f"w{i}" for i in range(30)]
+    made = [(1, other + item[10:50] + other), (2, other + item[:30] + ["new"] + item[30:]), (3, item[40:] + other),
+            (4, other + item[:11] + other), (5, other + item[:8] + ["a", "b", "c", "d"] + item[12:19] + other),
+            (6, other + item[:9] + ["a", "b", "c", "d"] + item[13:20] + other),
+            (7, other + item[:8] + ["a", "b", "c", "d"] + item[12:20] + other)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in made], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    assert {(r.doc_id, r.start, r.n_equal) for r in find_leaks(docs, benchmark).collect()} == {
+        (1, 20, 40), (2, 30, 30), (2, 31, 29), (3, -40, 19), (6, 30, 16), (7, 30, 16)}
+
+
 def test_licenses_are_found_in_long_texts(spark, docs):
     filler = " ".join(f"w{i}" for i in range(300))
     made = [(1, f"{filler} Released under the MIT License. {filler}"), (2, "ALL RIGHTS RESERVED"), (3, "all rights"), (4, None), (5, "")]
