@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import language_id, mixing, toxicity
+from fleetpulse.llm import byte_pairs, language_id, mixing, toxicity
 from fleetpulse.llm.decontamination import find_leaks
 from fleetpulse.llm.embedding_pairs import near_embeddings
 from fleetpulse.llm.html_text import visible_text
@@ -104,3 +106,16 @@ def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
 def run_html_text(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page."""
     return table(spark, folder, "pages").select("page_id", "url", visible_text(F.col("html")).alias("text"))
+
+
+def run_byte_pairs(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's token ids, and of the bytes that they decode to.
+
+    ``vocabulary`` is a file of token ranks, by default the one in the folder TOKENIZER_DIR.
+    """
+    ranks = byte_pairs.read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = byte_pairs.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
+    return byte_pairs.decode(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
