@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import byte_pairs, language_id, mixing, toxicity
+from fleetpulse.llm.collocations import collocations
 from fleetpulse.llm.decontamination import find_leaks
 from fleetpulse.llm.embedding_pairs import near_embeddings
 from fleetpulse.llm.html_text import visible_text
@@ -119,3 +120,8 @@ def run_byte_pairs(spark: SparkSession, folder: str, vocabulary: str | None = No
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def run_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return collocations(table(spark, folder, "documents"))
