@@ -28,6 +28,7 @@ from fleetpulse.session import ensure_utc, scratch_dir
 from fleetpulse.sources import history as hist
 from fleetpulse.sources import siri
 from fleetpulse.sources.publish import publish_documents
+from fleetpulse.streaming import collector
 from fleetpulse.streaming import ingest as stream_ingest
 from fleetpulse.streaming import snapshots as stream_snap
 
@@ -167,6 +168,21 @@ def run_stream_throttled_publish(spark, data_dir, n: int = 3):
                          "publish_number bigint, poll_seq bigint, snapshot string")
 
 
+def run_feed_collector(spark, data_dir, n: int = 3, object_name: str = "current_bus_locations.json"):
+    """What the collector appended and published for each operator."""
+    ensure_utc(spark)
+    work = scratch_dir(spark, "collector")
+    q = collector.start_collector(
+        spark, poll_landing(data_dir), [table_path(data_dir, "bus_location")], f"{work}/history", f"{work}/ingest_log",
+        f"{work}/quarantine", f"{work}/state", f"{work}/live", f"{work}/published", f"{work}/checkpoint", n=n,
+        object_name=object_name, available_now=True, parallelism=spark.sparkContext.defaultParallelism)
+    try:
+        q.awaitTermination()
+    finally:
+        q.stop()
+    return collector.collected(collector.newest_state(spark, f"{work}/state"), object_name)
+
+
 def run_compressed_json_publish(spark, data_dir):
     """Publish the latest snapshot per operator and the daily report; list the objects."""
     ensure_utc(spark)

@@ -24,7 +24,8 @@ from fleetpulse.session import checkpoint_root, ensure_utc
 
 DEPARTURE = "origin_aimed_departure_time"
 # Ids of one poll are base + (poll_seq - first poll_seq of the batch) * STRIDE + position.
-POLL_ID_STRIDE = 1 << 20
+# No poll has more activities: its text is under 2^31 bytes long, and each one takes over 16.
+POLL_ID_STRIDE = 1 << 27
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -81,6 +82,17 @@ def operator_filter(history: DataFrame, codes: Iterable[str]) -> DataFrame:
     return history.where(F.col("operator_ref").isin(list(codes)))
 
 
+def within_polls(rows: DataFrame, polls: DataFrame) -> DataFrame:
+    """The rows between the polls' lowest and highest poll_seq; Parquet skips the files of others."""
+    low, high = polls.agg(F.min("poll_seq"), F.max("poll_seq")).first()
+    return rows.where(F.col("poll_seq").between(low, high)) if low is not None else rows.limit(0)
+
+
+def logged_polls(spark: SparkSession, polls: DataFrame, log_path: str) -> DataFrame:
+    """The ingest log's rows around the given polls: poll_seq, n_appended, last_id, appended_at."""
+    return within_polls(spark.read.parquet(log_path), polls)
+
+
 def _next_id(spark: SparkSession, history_paths: Sequence[str], log_path: str) -> int:
     """One above every id issued so far: from the log, or once from the history."""
     if path_exists(spark, log_path):
@@ -116,7 +128,7 @@ def _poll_ids(spark: SparkSession, polls: DataFrame, history_paths: Sequence[str
     if path_exists(spark, path):
         given = spark.read.schema("poll_seq long, first_id long").parquet(path)
         base = given.agg(F.max("first_id")).first()[0]
-        new = polls.join(given, "poll_seq", "left_anti")
+        new = polls.join(within_polls(given, polls), "poll_seq", "left_anti")
     base = _next_id(spark, history_paths, log_path) if base is None else base + POLL_ID_STRIDE
     n_new, first = new.agg(F.count("poll_seq"), F.min("poll_seq")).first()
     if n_new:
@@ -124,7 +136,7 @@ def _poll_ids(spark: SparkSession, polls: DataFrame, history_paths: Sequence[str
                     .alias("first_id")).write.mode("append").parquet(path))
     elif not path_exists(spark, path):
         return polls.withColumn("first_id", F.lit(base)), False
-    ids = spark.read.schema("poll_seq long, first_id long").parquet(path).join(polls, "poll_seq", "left_semi")
+    ids = within_polls(spark.read.schema("poll_seq long, first_id long").parquet(path), polls).join(polls, "poll_seq", "left_semi")
     return ids, ids.count() > n_new
 
 
@@ -145,7 +157,7 @@ def append_reports(spark: SparkSession, reports: DataFrame, history_paths: Seque
         polls = reports.select("poll_seq")
     polls = polls.select("poll_seq").distinct()
     if path_exists(spark, log_path):
-        done = spark.read.parquet(log_path).select("poll_seq")
+        done = logged_polls(spark, polls, log_path).select("poll_seq")
         reports = reports.join(done, "poll_seq", "left_anti")
         polls = polls.join(done, "poll_seq", "left_anti")
     ids, repeated = _poll_ids(spark, polls, [*history_paths, append_path], log_path)
@@ -162,5 +174,5 @@ def append_reports(spark: SparkSession, reports: DataFrame, history_paths: Seque
            .select("poll_seq", F.coalesce("n_appended", F.lit(0)).alias("n_appended"),
                    F.coalesce("last_id", F.col("first_id") - 1).alias("last_id"),
                    F.current_timestamp().alias("appended_at")))
-    log.repartition(1).write.mode("append").parquet(log_path)
+    log.write.mode("append").parquet(log_path)
     return staged.select(*LOCATION_NAMES)
