@@ -21,6 +21,7 @@ from fleetpulse.operators import journeys as jr
 from fleetpulse.operators import reports as rp
 from fleetpulse.operators import service_quality as quality
 from fleetpulse.operators import snapshot as snap
+from fleetpulse.operators import speed_quantiles, tracks
 from fleetpulse.plans import reporting, summarise
 from fleetpulse.plans.ingest import ingest_polls
 from fleetpulse.schemas import LOCATION_COLUMNS, LOCATION_NAMES, STORED_SUMMARY_NAMES
@@ -45,10 +46,14 @@ def locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "bus_location")).select(*LOCATION_NAMES)
 
 
+def partner_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return spark.read.parquet(table_path(data_dir, "partner_location")).select(*LOCATION_NAMES)
+
+
 def all_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location history together with that of partner operators."""
-    partners = spark.read.parquet(table_path(data_dir, "partner_location")).select(*LOCATION_NAMES)
-    return locations(spark, data_dir).unionByName(partners)
+    return locations(spark, data_dir).unionByName(partner_locations(spark, data_dir))
 
 
 def polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,6 +347,25 @@ def run_speed_map(spark, data_dir):
     return quality.speed_map(locations(spark, data_dir))
 
 
+def run_smoothed_tracks(spark, data_dir):
+    return tracks.smoothed_tracks(locations(spark, data_dir))
+
+
+def run_bus_bunching(spark, data_dir):
+    return tracks.bus_bunching(locations(spark, data_dir))
+
+
+def run_joint_journeys(spark, data_dir):
+    return tracks.joint_journeys(locations(spark, data_dir), partner_locations(spark, data_dir))
+
+
+def run_speed_quantiles(spark, data_dir, last_date=dt.date(2024, 3, 30), spans=(7, 30)):
+    """Store every day's speeds, then answer the spans from what is stored."""
+    path = scratch_dir(spark, "daily-speeds")
+    speed_quantiles.store_daily_speeds(locations(spark, data_dir), path)
+    return speed_quantiles.speed_quantiles(spark, path, last_date, spans)
+
+
 def run_late_report_days(spark, data_dir):
     runs = spark.read.parquet(table_path(data_dir, "summary_runs"))
     return summarise.late_report_days(locations(spark, data_dir), runs)
