@@ -62,6 +62,8 @@ class Classifier:
     weights: np.ndarray
 
     def probabilities(self, x: np.ndarray) -> np.ndarray:
+        if not self.domains:
+            return np.zeros((len(x), 0))
         z = ((x - self.mean) / self.scale) @ self.weights[:-1] + self.weights[-1]
         z = np.exp(z - z.max(1, keepdims=True))
         return z / z.sum(1, keepdims=True)
@@ -70,14 +72,15 @@ class Classifier:
 def fit(labelled: DataFrame, sample_documents: int = 4_000) -> Classifier:
     """Learn from the columns text and domain, on about ``sample_documents`` rows.
 
-    The rows are chosen by a hash of the text. Rows with a null are left out.
+    The rows are chosen by a hash of the text. Rows with a null are left out. Without any
+    other, the classifier knows no domains.
     """
     labelled = labelled.select("text", F.col("domain").cast("string")).dropna()
     share = min(1.0, sample_documents / max(labelled.count(), 1))
     sample = (labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * share)
               .mapInArrow(_sampled, "domain string, features binary").orderBy("domain", "features").toArrow())
     if not sample.num_rows:
-        raise ValueError("no labelled document to learn domains from")
+        return Classifier([], np.zeros(FEATURES), np.ones(FEATURES), np.zeros((FEATURES + 1, 0)))
     domains, label = np.unique(sample.column("domain").to_pylist(), return_inverse=True)
     x = np.frombuffer(b"".join(sample.column("features").to_pylist()), np.float32).reshape(-1, FEATURES)
     mean, scale = x.mean(0), x.std(0) + 1e-2
@@ -100,13 +103,14 @@ def fit(labelled: DataFrame, sample_documents: int = 4_000) -> Classifier:
     return Classifier(domains.tolist(), mean, scale, weights)
 
 
-def _classify(model: Classifier):
+def _classify(model: Classifier, keep_text: bool):
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 p = model.probabilities(features(part.column("text"))).astype(float)
-                columns = {c: part.column(c) for c in part.schema.names if c != "text"}
-                columns["domain_probability"] = pa.FixedSizeListArray.from_arrays(p.ravel(), p.shape[1]).cast(pa.list_(pa.float64()))
+                columns = {c: part.column(c) for c in part.schema.names if keep_text or c != "text"}
+                offsets = pa.array(np.arange(len(p) + 1, dtype=np.int32) * p.shape[1])
+                columns["domain_probability"] = pa.ListArray.from_arrays(offsets, pa.array(p.ravel()))
                 columns["n_tokens"] = pa.array(split_words(part.column("text")).counts)
                 yield pa.RecordBatch.from_pydict(columns)
     return classify
@@ -148,28 +152,29 @@ def _rated(start: float, steps: list[np.ndarray]):
 
 
 def mix_to_targets(docs: DataFrame, model: Classifier, targets: dict[str, float], token_budget: int | None = None,
-                   tolerance: float = 1e-3, most_steps: int = 200) -> DataFrame:
-    """The documents' columns without text, with domain_probability, n_tokens and rate added.
+                   tolerance: float = 1e-3, most_steps: int = 200, keep_text: bool = False) -> DataFrame:
+    """The documents with domain_probability, n_tokens and rate added; text only with ``keep_text``.
 
     ``targets`` gives each domain's weight; domains it does not name get 0, and weights are
     scaled to sum to 1. ``token_budget`` is the number of tokens of the mix, by default
     that of the documents. Steps end when all domains are within ``tolerance`` of the
     budget, when they no longer change anything, or after ``most_steps``. If no rates reach
     the targets, the nearest mix is returned. Texts that are null or have no words get
-    rate 0. Repeated rows get equal rates. ``domain_probability`` follows the order of
+    rate 0. Repeated rows get equal rates. If the model knows no domains, all texts are used
+    alike. ``domain_probability`` follows the order of
     ``model.domains``. Columns of the input named like an added one are replaced.
     """
     docs = docs.drop("domain_probability", "n_tokens", "rate")
-    kept = docs.drop("text").withColumns({"domain_probability": F.lit(None).cast("array<double>"),
+    kept = (docs if keep_text else docs.drop("text")).withColumns({"domain_probability": F.lit(None).cast("array<double>"),
                                           "n_tokens": F.lit(0).cast("long")}).schema
-    table = stored(docs.mapInArrow(_classify(model), kept), "domain-probabilities")
+    table = stored(docs.mapInArrow(_classify(model, keep_text), kept), "domain-probabilities")
     tokens = table.agg(F.sum("n_tokens")).first()[0] or 0
     weight = np.array([max(targets.get(d, 0.0), 0.0) for d in model.domains])
-    if not weight.sum():
+    if model.domains and not weight.sum():
         raise ValueError(f"targets name none of the domains {model.domains}")
     budget = token_budget or tokens
-    target, start, steps, last = weight / weight.sum() * budget, budget / max(tokens, 1), [], np.inf
-    while tokens and len(steps) < most_steps:
+    target, start, steps, last = weight / max(weight.sum(), 1e-300) * budget, budget / max(tokens, 1), [], np.inf
+    while tokens and model.domains and len(steps) < most_steps:
         sums = table.select("domain_probability", "n_tokens").mapInArrow(_totals(start, steps), "i long, x double")
         sums = np.array([r.x for r in sums.groupBy("i").agg(F.sum("x").alias("x")).orderBy("i").collect()])
         k = len(target)

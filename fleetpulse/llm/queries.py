@@ -40,12 +40,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
     return toxicity.fit(labelled_sample(docs.select("doc_id", "text"), known, LABELLED_DOCUMENTS))
 
 
-def mixed(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def mixed(docs: DataFrame, labels: DataFrame, keep_text: bool = False) -> DataFrame:
     """Rates that bring the documents to TARGETS; domains are language and quality."""
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     labelled = labelled_sample(docs.select("doc_id", "text", "lang"), known, LABELLED_DOCUMENTS).select(
         "text", F.concat("lang", F.lit("/"), F.col("quality")).alias("domain"))
-    return mixing.mix_to_targets(docs, mixing.fit(labelled), TARGETS)
+    return mixing.mix_to_targets(docs, mixing.fit(labelled), TARGETS, keep_text=keep_text)
 
 
 def run_mix(spark: SparkSession, folder: str) -> DataFrame:

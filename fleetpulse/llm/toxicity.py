@@ -109,17 +109,21 @@ def segments(score: np.ndarray) -> list[tuple[int, int, float]]:
     """
     total = np.concatenate([[0.0], np.cumsum(score)])
     found: list[tuple[int, int, float, float]] = []  # first, end, sum before, sum after
+    lower: list[int] = []  # for each of them, the nearest earlier one with a smaller sum before
     for i in np.flatnonzero(score > 0).tolist():
         first, before, after = i, total[i], total[i + 1]
-        while found:
-            at = len(found) - 1
-            while at >= 0 and found[at][2] >= before:
-                at -= 1
-            if at < 0 or found[at][3] >= after:
+        at = len(found) - 1
+        while at >= 0:
+            if found[at][2] >= before:
+                at = lower[at]
+            elif found[at][3] >= after:
                 break
-            first, before = found[at][0], found[at][2]
-            del found[at:]
+            else:
+                first, before, earlier = found[at][0], found[at][2], lower[at]
+                del found[at:], lower[at:]
+                at = earlier
         found.append((first, i + 1, before, after))
+        lower.append(at)
     return [(a, b, float(y - x)) for a, b, x, y in found]
 
 

@@ -4,6 +4,7 @@ import collections
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -170,6 +171,30 @@ def test_segments_are_the_maximal_ones():
         (0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
 
 
+def best_first(score, start=0):
+    """The maximal segments by their definition: the best one, then those on either side of it."""
+    sums = [(sum(score[a:b]), a - b, -a) for a in range(len(score)) for b in range(a + 1, len(score) + 1)]
+    best, length, first = max(sums, default=(0, 0, 0))
+    if best <= 0:
+        return []
+    a, b = -first, -first - length
+    return best_first(score[:a], start) + [(start + a, start + b, best)] + best_first(score[b:], start + b)
+
+
+def test_segments_match_their_definition():
+    rng = random.Random(4)
+    for _ in range(300):
+        score = [rng.randrange(-2**20, 2**20) / 2**16 for _ in range(rng.randrange(14))]
+        assert toxicity.segments(np.array(score)) == best_first(score)
+
+
+def test_segments_of_long_texts_take_linear_time():
+    began = time.process_time()
+    for hints in (np.tile([1.0, -2.0], 200_000), np.tile([1.0, -0.9], 200_000), -np.arange(400_000) % 7 - 2.5):
+        toxicity.segments(hints)
+    assert time.process_time() - began < 20
+
+
 def test_toxicity_and_language_on_odd_rows(spark, docs):
     rng = random.Random(5)
     text = lambda lang, bad: " ".join(rng.choice(lang) + rng.choice(lang) + (" vile" if bad and i % 9 == 0 else "") for i in range(60))
