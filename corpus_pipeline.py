@@ -5,6 +5,8 @@
 3. Passages that repeat an earlier document are cut.
 4. Documents that hold a benchmark item go.
 5. The rest get rates that bring languages and qualities to their target shares.
+
+The result holds each document's text as the stages left it, and its rate.
 """
 
 from __future__ import annotations
@@ -20,10 +22,17 @@ from fleetpulse.llm.substring_dedup import remove_repeats
 from fleetpulse.llm.tables import broadcast_if_small, stored, text_key
 
 
+def set_aside(docs: DataFrame, *added: str) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with columns named like the ones an operator adds renamed, and their names to restore."""
+    renamed = {name: f"_input_{name}" for name in docs.columns if name in added}
+    return docs.withColumnsRenamed(renamed), {new: old for old, new in renamed.items()}
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below the toxicity threshold; null and empty texts stay."""
-    scored = toxicity.score(docs, fit_toxicity(docs, table(spark, sf_dir, "labels")))
-    return scored.where(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
+    given, names = set_aside(docs, "toxicity", "toxic_passages")
+    scored = toxicity.score(given, fit_toxicity(docs, table(spark, sf_dir, "labels")))
+    return scored.where(F.col("toxicity") < TOXIC_FROM).select(*given.columns).withColumnsRenamed(names)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,10 +53,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Texts that lose nothing are kept as they were, and ``n_chars`` follows the new text.
     """
     cut = F.col("n_removed") > 0
-    kept = remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
+    given, names = set_aside(docs, "kept_text", "n_words", "n_removed")
+    kept = remove_repeats(given).where("n_removed = 0 or n_removed < n_words")
     return kept.withColumns({"text": F.when(cut, F.col("kept_text")).otherwise(F.col("text")),
                              "n_chars": F.when(cut, F.length("kept_text")).otherwise(F.col("n_chars")).cast("long")}
-                            ).select(*docs.columns)
+                            ).select(*given.columns).withColumnsRenamed(names)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +66,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How often to use each document that is left."""
-    return mixed(docs, table(spark, sf_dir, "labels"))
+    """The documents that are left, each with how often to use it."""
+    return mixed(docs, table(spark, sf_dir, "labels"), keep_text=True)
 
 
 STAGES = [
