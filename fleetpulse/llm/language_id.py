@@ -1,7 +1,7 @@
 """Identify languages with bit-sliced Bloom filters of byte 4-grams.
 
-One table of slots serves all languages: each slot is a 64-bit mask with one bit for each
-language. Reading the slots of an n-gram and combining them with AND gives, in one step,
+One table of slots serves all languages: each slot is a mask with one bit for each language,
+and takes another 64 bits for every 64 languages. Reading the slots of an n-gram and combining them with AND gives, in one step,
 every language whose filter holds it. A text's hits are counted for each language,
 corrected for the hits that a filter this full gives by chance, and the largest share wins.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.words import LOWER, NOT_LETTER, mix, slices, text_bytes
 
 UNKNOWN = "und"
-SLOT_BITS = 20         # a filter has 2**SLOT_BITS slots, which bounds the model to 8 MB
+SLOT_BITS = 20         # a filter has 2**SLOT_BITS slots, which takes 8 MB for every 64 languages
 HASHES = 2
 LEAST_COUNT = 3        # n-grams seen less often in a language are left out
 LEAST_SHARE = 0.2      # and those this much rarer there than in the language that has most
@@ -60,26 +60,29 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        mask = np.int64(1) << batch.column("language").to_numpy().astype(np.int64)
+        plane, bit = np.divmod(batch.column("language").to_numpy().astype(np.int64), 64)
         for slot in slots(batch.column("gram").to_numpy()):
-            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(mask)], names=["slot", "mask"])
+            yield pa.RecordBatch.from_arrays([pa.array(plane), pa.array(slot), pa.array(np.int64(1) << bit)],
+                                             names=["plane", "slot", "mask"])
 
 
 @dataclass
 class Model:
-    """Languages, most frequent first, and the slots' masks; bit i stands for languages[i]."""
+    """Languages, most frequent first, and the slots' masks; bit i % 64 of row i // 64 stands for languages[i]."""
 
     languages: list[str]
     masks: np.ndarray
 
     def shares(self, gram: np.ndarray, size: np.ndarray) -> np.ndarray:
         """For each text and language, the share of n-grams in the filter beyond chance."""
-        mask = np.bitwise_and.reduce([self.masks[s] for s in slots(gram)])
+        places = slots(gram)
         row = np.repeat(np.arange(len(size)), size)
         share = np.zeros((len(size), len(self.languages)))
         for i in range(len(self.languages)):
-            bit = np.int64(1) << np.int64(i)
-            chance = np.mean(self.masks & bit != 0) ** HASHES
+            bit, masks = np.int64(1) << np.int64(i % 64), self.masks[i // 64]
+            if i % 64 == 0:
+                mask = np.bitwise_and.reduce([masks[s] for s in places])
+            chance = np.mean(masks & bit != 0) ** HASHES
             hits = np.bincount(row[mask & bit != 0], minlength=len(size)) / np.maximum(size, 1)
             share[:, i] = (hits - chance) / max(1 - chance, 1e-9)
         return np.clip(share, 0, 1)
@@ -89,13 +92,12 @@ def fit(labelled: DataFrame, sample_documents: int = 5_000) -> Model:
     """Learn the filters from the columns text and lang; rows with a null are left out.
 
     About ``sample_documents`` texts of each language are read, chosen by a hash of the
-    text, so rare languages are learnt as well as common ones. With over 63 languages the
-    most frequent 63 are learnt.
+    text, so rare languages are learnt as well as common ones.
     """
     labelled = labelled.select("text", "lang").dropna()
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(63).collect()
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not sizes:
-        return Model([], np.zeros(1 << SLOT_BITS, np.int64))
+        return Model([], np.zeros((0, 1 << SLOT_BITS), np.int64))
     plan = labelled.sparkSession.createDataFrame(
         [(r.lang, i, min(1.0, sample_documents / r["count"])) for i, r in enumerate(sizes)],
         "lang string, language int, share double")
@@ -107,10 +109,10 @@ def fit(labelled: DataFrame, sample_documents: int = 5_000) -> Model:
     rate = counts.join(sums, "language").withColumn("rate", F.col("n") / F.col("total"))
     top = F.max("rate").over(Window.partitionBy("gram"))
     kept = rate.withColumn("top", top).where((F.col("n") >= LEAST_COUNT) & (F.col("rate") >= LEAST_SHARE * F.col("top")))
-    filled = (kept.select("gram", "language").mapInArrow(_slots, "slot long, mask long")
-              .groupBy("slot").agg(F.bit_or("mask").alias("mask")).toPandas())
-    masks = np.zeros(1 << SLOT_BITS, np.int64)
-    masks[filled["slot"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.int64)
+    filled = (kept.select("gram", "language").mapInArrow(_slots, "plane long, slot long, mask long")
+              .groupBy("plane", "slot").agg(F.bit_or("mask").alias("mask")).toPandas())
+    masks = np.zeros((-(-len(sizes) // 64), 1 << SLOT_BITS), np.int64)
+    masks[filled["plane"].to_numpy(np.int64), filled["slot"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.int64)
     return Model([r.lang for r in sizes], masks)
 
 

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, on small made-up texts with odd rows."""
 
 import collections
+import itertools
 import math
 import random
 import re
@@ -143,6 +144,24 @@ def test_partly_quoted_items_are_leaks(spark):
         (1, 20, 40), (2, 30, 30), (2, 31, 29), (3, -40, 19), (6, 30, 16), (7, 30, 16)}
 
 
+def test_short_items_are_leaks(spark):
+    """Items of 3 to 11 words; from 9 words on with every way to replace up to a fifth of them."""
+    items = {n: [f"q{n}x{i}" for i in range(n)] for n in (2, 3, 5, 8, 9, 10, 11)}
+    made, want = [], set()
+    for n, item in items.items():
+        for changed in range(n // 5 + 1 if n >= 9 else 1):
+            for places in itertools.combinations(range(n), changed):
+                text = [f"new{i}" if i in places else w for i, w in enumerate(item)]
+                made.append((len(made), " ".join(["some", "words", *text, "and", "more"])))
+                if n > 2:
+                    want.add((len(made) - 1, n, 2, n - changed))
+        if 2 < n < 9:
+            made.append((len(made), " ".join([*item[:-1], "other", "words"])))
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    got = find_leaks(spark.createDataFrame(made, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.start, r.n_equal) for r in got} == want
+
+
 def test_licenses_are_found_in_long_texts(spark, docs):
     filler = " ".join(f"w{i}" for i in range(300))
     made = [(1, f"{filler} Released under the MIT License. {filler}"), (2, "ALL RIGHTS RESERVED"), (3, "all rights"), (4, None), (5, "")]
@@ -212,6 +231,15 @@ def test_toxicity_and_language_on_odd_rows(spark, docs):
     assert odd and all((r.language, r.language_score) == ("und", 0) for r in odd)
 
 
+def test_many_languages_are_told_apart(spark):
+    rng = random.Random(11)
+    stems = {f"l{i:02}": ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(5)) for _ in range(6)] for i in range(70)}
+    text = lambda lang: " ".join(rng.choice(stems[lang]) for _ in range(40))
+    model = language_id.fit(spark.createDataFrame([(text(lang), lang) for lang in stems for _ in range(5)], "text string, lang string"))
+    new = spark.createDataFrame([(text(lang), lang) for lang in stems], "text string, lang string")
+    assert all(r.language == r.lang for r in language_id.identify(new, model).collect())
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choice(["aba", "bab"] if i % 4 else ["xyx", "yxy"]) for _ in range(50)), "ab" if i % 4 else "xy")
