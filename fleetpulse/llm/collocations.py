@@ -6,9 +6,10 @@ windows are counted. ROLLUP adds up windows that begin alike, which gives the co
 shorter phrase as well, so no phrase length needs a pass of its own.
 
 Most windows are unlike any other, and would make the table of counts larger than the texts.
-So windows are padded early, before the first pair of words that is too rare for a phrase.
-Such pairs are told by a filter of hashes. It lets some rare pairs through, which costs time
-and never changes a count. It holds at most ``FILTER_BITS``, whatever the size of the corpus.
+So windows are padded early, before the first two or three words that are too rare for a
+phrase. Those are told by filters of hashes, first for words and pairs, then for threes made of
+frequent pairs. A filter lets some rare ones through, which costs time and never changes a
+count. It holds at most ``FILTER_BITS``, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from fleetpulse.llm.words import Words, mix, signed, slices, spans_hash, split_w
 
 FILTER_BITS = 1 << 29
 BITS_PER_KEY = 16
+FILTER_OF_SIZE = (0, 0, 1)  # which filter tells frequent phrases of 1, 2 and 3 words
 CHUNK_BITS = 1 << 15  # bits in one value of bitmap_construct_agg
 TOP_PARTS = 64        # the best phrases are first found in this many parts of a language
 PIECE_END = np.zeros(256, dtype=bool)
@@ -36,32 +38,57 @@ BETWEEN_WORDS = PIECE_END.copy()
 BETWEEN_WORDS[[*b" \t"]] = True
 
 
-def _words(part: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased words, a key for each one and its language, one for it and the next, and whether a piece holds both."""
+def _known(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the filter lets each key through."""
+    at = keys & np.uint64(8 * len(bits) - 1)
+    return bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
+def _following(values: np.ndarray) -> np.ndarray:
+    """What the next word has."""
+    return np.concatenate([values[1:], np.zeros(min(len(values), 1), values.dtype)])
+
+
+def _phrases(part: pa.RecordBatch, filters: list[np.ndarray], max_words: int) -> tuple[Words, np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Words in lower case; each one's language; the keys of the 1, 2 and 3 words from it; and
+    for each size up to max_words, whether the filters let the phrase of so many words through.
+    """
     words = split_words(part.column("text"), lower=True, separator=BETWEEN_WORDS)
     text = words.text_of_word()
     language = part.column("lang_key").to_numpy().view(np.uint64)[text]
-    piece = np.cumsum(PIECE_END[words.data])[words.start] if len(text) else text
-    together = np.zeros(len(text), dtype=bool)
-    together[:-1] = (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])
-    pair = np.zeros(len(text), dtype=np.uint64)
-    pair[:-1] = mix(words.hash[:-1] + language[:-1]) + words.hash[1:]
-    return words, mix(words.hash + language), mix(pair), together
-
-
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word and each pair of words occurs in a slice, by its key."""
-    for batch in batches:
-        for part in slices(batch):
-            _, word, pair, together = _words(part)
-            keys, n = np.unique(np.concatenate([word, pair[together]]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(signed(keys)), pa.array(n)], names=["key", "n"])
-
-
-def _filter(texts: DataFrame, min_count: int) -> np.ndarray:
-    """Bits that are set for the keys of all words and pairs that occur min_count times."""
-    frequent = stored(texts.mapInArrow(_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-                      .where(F.col("n") >= min_count).select("key"), "frequent-pairs")
+    keys, ahead = [mix(words.hash + language)], words.hash
+    for _ in FILTER_OF_SIZE[1:]:
+        ahead = _following(ahead)
+        keys.append(mix(keys[-1] + ahead))
+    piece = np.cumsum(PIECE_END[words.data])[words.start] + text if len(text) else text
+    frequent = [np.ones(len(text), dtype=bool)]
+    for size in range(1, max_words + 1):
+        if size > 1:  # a phrase can only be frequent if the two that it extends are
+            frequent.append(frequent[-1] & _following(frequent[-1]))
+        if size == 2:
+            frequent[-1] &= piece == _following(piece)
+        if size <= len(FILTER_OF_SIZE) and FILTER_OF_SIZE[size - 1] < len(filters):
+            frequent[-1] &= _known(filters[FILTER_OF_SIZE[size - 1]], keys[size - 1])
+    return words, language, keys, frequent
+
+
+def _keys(filters: list[np.ndarray]):
+    """How often phrases of the sizes that the next filter is for occur in a slice, by their keys."""
+    sizes = [i for i, made in enumerate(FILTER_OF_SIZE) if made == len(filters)]
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                _, _, keys, frequent = _phrases(part, filters, sizes[-1] + 1)
+                found, n = np.unique(np.concatenate([keys[i][frequent[i]] for i in sizes]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(signed(found)), pa.array(n)], names=["key", "n"])
+    return keys
+
+
+def _filter(texts: DataFrame, filters: list[np.ndarray], min_count: int) -> np.ndarray:
+    """Bits that are set for all keys that occur min_count times."""
+    frequent = stored(texts.mapInArrow(_keys(filters), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+                      .where(F.col("n") >= min_count).select("key"), "frequent-keys")
     size = min(FILTER_BITS, max(CHUNK_BITS, 1 << (BITS_PER_KEY * frequent.count()).bit_length()))
     bit = F.col("key").bitwiseAND(F.lit(size - 1))
     chunks = frequent.groupBy(F.floor(bit / CHUNK_BITS).alias("chunk")).agg(
@@ -72,35 +99,21 @@ def _filter(texts: DataFrame, min_count: int) -> np.ndarray:
     return bits.ravel()
 
 
-def _windows(bits: np.ndarray, max_words: int):
-    def known(keys: np.ndarray) -> np.ndarray:
-        at = keys & np.uint64(8 * len(bits) - 1)
-        return bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
-
+def _windows(filters: list[np.ndarray], max_words: int):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                words, word, pair, together = _words(part)
-                n = len(words.hash)
-                goes_on = np.zeros(n + max_words, dtype=bool)
-                goes_on[:n] = together & known(pair)
-                leads = known(word)
-                length = leads.astype(np.int64)
-                for k in range(max_words - 1):
-                    leads = leads & goes_on[k:k + n]
-                    length += leads
-                at = np.arange(n)
-                text = words.text_of_word()
-                language = part.column("lang_key").to_numpy().view(np.uint64)[text]
+                words, language, _, frequent = _phrases(part, filters, max_words)
+                at, length = np.arange(len(words.hash)), np.sum(frequent, axis=0, dtype=np.int64)
                 _, first, count = np.unique(mix(spans_hash(words.hash, at, at + length) + language),
                                             return_index=True, return_counts=True)
                 sizes = np.concatenate([words.end - words.start, [0]])  # the last word is the padding
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 letters = pa.py_buffer(words.data[~BETWEEN_WORDS[words.data]])
-                texts = pa.Array.from_buffers(pa.string(), n + 1, [None, pa.py_buffer(offsets), letters])
-                columns = {"lang": part.column("lang").take(pa.array(text[first]))}
+                texts = pa.Array.from_buffers(pa.string(), len(sizes), [None, pa.py_buffer(offsets), letters])
+                columns = {"lang": part.column("lang").take(pa.array(words.text_of_word()[first]))}
                 for k in range(max_words):
-                    columns[f"w{k + 1}"] = texts.take(pa.array(np.where(k < length[first], first + k, n)))
+                    columns[f"w{k + 1}"] = texts.take(pa.array(np.where(k < length[first], first + k, len(sizes) - 1)))
                 yield pa.RecordBatch.from_pydict(columns | {"n": pa.array(count)})
     return windows
 
@@ -114,7 +127,10 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, max_words: int = 4) -> D
     texts = docs.where("text is not null").select("text", F.coalesce("lang", F.lit("und")).alias("lang")).withColumn(
         "lang_key", F.xxhash64("lang"))
     names = [f"w{k + 1}" for k in range(max_words)]
-    windows = texts.mapInArrow(_windows(_filter(texts, min_count), max_words),
+    filters: list[np.ndarray] = []
+    while len(filters) <= FILTER_OF_SIZE[min(max_words, len(FILTER_OF_SIZE)) - 1]:
+        filters.append(_filter(texts, filters, min_count))
+    windows = texts.mapInArrow(_windows(filters, max_words),
                                ", ".join(f"{name} string" for name in ["lang", *names]) + ", n long")
     rolled = windows.rollup("lang", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("summed"))
     size = max_words - F.bit_count("summed")

@@ -61,7 +61,7 @@ def test_phrases_match_plain_counts(spark, monkeypatch, min_count, max_words, pe
 
 
 def test_a_full_filter_changes_no_count(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "_filter", lambda texts, min_count: collocations.np.full(4096, 255, collocations.np.uint8))
+    monkeypatch.setattr(collocations, "_filter", lambda texts, filters, min_count: collocations.np.full(4096, 255, collocations.np.uint8))
     docs = spark.createDataFrame(made_up_rows(), "text string, lang string")
     got = collocations.collocations(docs, 2000, 5).collect()
     assert sorted(map(tuple, got)) == every_phrase(made_up_rows(), 5, 4, 80, 2000)
