@@ -132,7 +132,8 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, max_words: int = 4) -> D
         filters.append(_filter(texts, filters, min_count))
     windows = texts.mapInArrow(_windows(filters, max_words),
                                ", ".join(f"{name} string" for name in ["lang", *names]) + ", n long")
-    rolled = windows.rollup("lang", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("summed"))
+    longest = windows.groupBy("lang", *names).agg(F.sum("n").alias("n"))  # far fewer rows to roll up
+    rolled = longest.rollup("lang", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("summed"))
     size = max_words - F.bit_count("summed")
     phrase = F.concat_ws(" ", *names)
     return (rolled.where("lang is not null").select("lang", size.alias("size"), phrase.alias("phrase"), "f")
