@@ -110,6 +110,6 @@ def test_report_document_matches_reference_rows(spark, sf001):
             assert g.keys() == w.keys()
             for k in g:
                 if isinstance(w[k], float) and g[k] is not None:
-                    assert abs(g[k] - w[k]) <= 1e-3 + 1e-12, (k, g[k], w[k])
+                    assert abs(g[k] - w[k]) < 1e-9, (k, g[k], w[k])
                 else:
                     assert g[k] == w[k], (k, g[k], w[k])
