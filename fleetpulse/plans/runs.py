@@ -21,7 +21,7 @@ from fleetpulse.operators import journeys as jr
 from fleetpulse.operators import reports as rp
 from fleetpulse.operators import service_quality as quality
 from fleetpulse.operators import snapshot as snap
-from fleetpulse.operators import speed_quantiles, tracks
+from fleetpulse.operators import arrivals, speed_quantiles, stop_places, tracks
 from fleetpulse.plans import reporting, summarise
 from fleetpulse.plans.ingest import ingest_polls
 from fleetpulse.schemas import LOCATION_COLUMNS, LOCATION_NAMES, STORED_SUMMARY_NAMES
@@ -29,7 +29,7 @@ from fleetpulse.session import ensure_utc, scratch_dir
 from fleetpulse.sources import history as hist
 from fleetpulse.sources import siri
 from fleetpulse.sources.publish import publish_documents
-from fleetpulse.streaming import collector
+from fleetpulse.streaming import collector, shifts
 from fleetpulse.streaming import ingest as stream_ingest
 from fleetpulse.streaming import snapshots as stream_snap
 
@@ -366,6 +366,25 @@ def run_speed_quantiles(spark, data_dir, last_date=dt.date(2024, 3, 30), spans=(
     return speed_quantiles.speed_quantiles(spark, path, last_date, spans)
 
 
+def run_stop_places(spark, data_dir):
+    return stop_places.stop_places(locations(spark, data_dir))
+
+
+def run_arrival_forecast(spark, data_dir, first_date=dt.date(2024, 3, 25)):
+    """Learn and store what is left of journeys, then forecast the later ones from it."""
+    path = scratch_dir(spark, "remaining-minutes")
+    arrivals.remaining_minutes(locations(spark, data_dir), first_date).write.parquet(path)
+    return arrivals.arrival_forecast(locations(spark, data_dir), spark.read.parquet(path), first_date)
+
+
+def run_vehicle_shifts(spark, data_dir):
+    """Read all reports as a stream, then return the shifts found."""
+    ensure_utc(spark)
+    path = scratch_dir(spark, "shifts")
+    shifts.start_shifts(spark, f"{data_dir.rstrip('/')}/[b]us_location.parquet", path, available_now=True).awaitTermination()
+    return shifts.vehicle_shifts(spark, path)
+
+
 def run_late_report_days(spark, data_dir):
     runs = spark.read.parquet(table_path(data_dir, "summary_runs"))
     return summarise.late_report_days(locations(spark, data_dir), runs)
