@@ -50,12 +50,51 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
      "Mozilla Public License, v. 2.0"),
     ("proprietary", "All rights reserved", None),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies", None),
+    ("Unlicense", "This is free and unencumbered software released into the public domain", None),
+    ("AGPL", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+     "GNU Affero General Public License as published"),
 ]
 
+# Licenses by their identifier, and the titles by which documents refer to them.
+TITLES = {
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "Unlicense": ["Unlicense"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
+    "Apache-2.0": ["Apache License 2.0", "Apache 2.0 License", "Apache License v2.0"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License v1.0", "Eclipse Public License, version 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, version 2.0"],
+    "BSL-1.0": ["Boost Software License 1.0", "Boost Software License, version 1.0"],
+    "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons Zero v1.0"],
+}
+GNU_LICENSES = {"GPL-2.0": "General", "GPL-3.0": "General", "LGPL-2.1": "Lesser General", "LGPL-3.0": "Lesser General", "AGPL-3.0": "Affero General"}
+GNU_WORDINGS = ["GNU {} Public License, version {}", "GNU {} Public License v{}",
+                "GNU {} Public License as published by the Free Software Foundation, version {}",
+                "GNU {} Public License as published by the Free Software Foundation, either version {} of the License"]
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+                    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def references() -> list[tuple[str, str, str]]:
+    """Short references to licenses, which must stand unbroken: by title, and by identifier in source files."""
+    titles = {name: list(known) for name, known in TITLES.items()}
+    for name, kind in GNU_LICENSES.items():
+        version = name.split("-")[1].removesuffix(".0")
+        titles[name] = [wording.format(kind, version) for wording in GNU_WORDINGS]
+    for version in ("3.0", "4.0"):
+        titles |= {f"CC-{short}-{version}": [f"Creative Commons {long} {version}"] for short, long in CREATIVE_COMMONS.items()}
+    # Titles of one or two words also stand in other senses.
+    texts = [(name, title if len(title.split()) > 2 else f"under the {title}") for name, known in titles.items() for title in known]
+    return [(name, text, text) for name, text in texts + [(name, f"SPDX-License-Identifier: {name}") for name in titles]]
+
 
 def notices(spark: SparkSession) -> DataFrame:
     """The built-in notices as a table (license, text, name)."""
-    return spark.createDataFrame(NOTICES, "license string, text string, name string")
+    return spark.createDataFrame(NOTICES + references(), "license string, text string, name string")
 
 
 def _shingles(text: Column) -> Column:

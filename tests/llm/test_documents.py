@@ -162,22 +162,54 @@ def test_short_items_are_leaks(spark):
     assert {(r.doc_id, r.item_id, r.start, r.n_equal) for r in got} == want
 
 
+def held_notices(text, known):
+    """The notices of which a text holds 0.8 of the word triples, by comparing it with every one."""
+    triples = lambda t: list(zip(*(re.findall(r"[^\W_]+", (t or "").lower())[i:] for i in range(3))))
+    own, found = triples(text), set()
+    for r in known:
+        name, whole = triples(r.name), set(triples(r.text))
+        unbroken = not name or any(own[i:i + len(name)] == name for i in range(len(own)))
+        if unbroken and len(whole & set(own)) >= 0.8 * len(whole):
+            found.add(r.text)
+    return found
+
+
 def test_licenses_are_found_in_long_texts(spark, docs):
+    known = notices(spark).collect()
     filler = " ".join(f"w{i}" for i in range(300))
     made = [(1, f"{filler} Released under the MIT License. {filler}"), (2, "ALL RIGHTS RESERVED"), (3, "all rights"), (4, None), (5, "")]
-    made += [(10 + i, f"{filler[:i * 7]} {r.text} {filler}") for i, r in enumerate(notices(spark).collect())]
+    made += [(10 + i, f"{filler[:i * 7]} {r.text} {filler}") for i, r in enumerate(known)]
     got = {(r.doc_id, r.notice) for r in scan(spark.createDataFrame(made, "doc_id long, text string"), notices(spark)).collect()}
-    want = {(1, "Released under the MIT License"), (2, "All rights reserved")}
-    want |= {(10 + i, r.text) for i, r in enumerate(notices(spark).collect())}
+    want = {(i, notice) for i, text in made for notice in held_notices(text, known)}
+    assert {(1, "Released under the MIT License"), (2, "All rights reserved")} | {(10 + i, r.text) for i, r in enumerate(known)} <= want
     assert got == want
     assert scan(docs, notices(spark)).count() == 0
 
 
+@pytest.mark.parametrize("made", [[
+    ("This project is licensed under the MIT License", {"MIT"}), ("Distributed under the MIT license.", {"MIT"}),
+    ("Licensed under the Apache License 2.0", {"Apache-2.0"}), ("// SPDX-License-Identifier: MIT", {"MIT"}),
+    ("# SPDX-License-Identifier: LGPL-2.1-or-later", {"LGPL-2.1"}), ("Published under the ISC license", {"ISC"}),
+    ("you can redistribute it under the terms of the GNU General Public License as published by the Free Software Foundation; either "
+     "version 2 of the License, or (at your option) any later version", {"GPL", "GPL-2.0"}),
+    ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+     "License", {"LGPL", "LGPL-2.1"}),
+    ("it is covered by the GNU Affero General Public License v3.0", {"AGPL-3.0"}), ("available under GNU General Public License v3", {"GPL-3.0"}),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License", {"CC-BY-ND-4.0"}),
+    ("made available under the terms of the Eclipse Public License v2.0", {"EPL-2.0"}), ("dedicated under CC0 1.0 Universal", {"CC0-1.0"}),
+    ("he had a license to drive, issued under the law", set()), ("a graduate of MIT, license in hand", set())]])
+def test_common_wordings_are_found(spark, made):
+    """Wordings made up after common ones."""
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(made)], "doc_id long, text string")
+    got = {(r.doc_id, r.license) for r in scan(docs, notices(spark)).collect()}
+    assert got == {(i, name) for i, (_, names) in enumerate(made) for name in names}
+
+
 def test_related_licenses_are_told_apart(spark):
     header = "under the terms of the GNU {} as published by the Free Software Foundation"
     made = [(1, header.format("General Public License"), {"GPL"}), (2, header.format("Lesser General Public License"), {"LGPL"}),
-            (3, header.format("Affero General Public License"), set()),
-            (4, "This work is licensed under the GNU General Public License, version 2", set()),
+            (3, header.format("Affero General Public License"), {"AGPL"}),
+            (4, "This work is licensed under the GNU General Public License, version 2", {"GPL-2.0"}),
             (5, "This work is licensed under the GNU General Public License, version 3", {"GPL-3.0"}),
             (6, header.format("Lesser General Public License") + ". See the GNU General Public License too.", {"LGPL"})]
     docs = spark.createDataFrame([r[:2] for r in made], "doc_id long, text string")
