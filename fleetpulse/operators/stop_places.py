@@ -34,7 +34,7 @@ AXIS_BITS = 19
 EARTH_RADIUS, FLATTENING = 6378137.0, 1 / 298.257223563
 
 
-def _in_space(lat: Column, lon: Column) -> list[Column]:
+def in_space(lat: Column, lon: Column) -> list[Column]:
     """Metres from the centre of the earth along three axes."""
     squash = FLATTENING * (2 - FLATTENING)
     lat, lon = F.radians(lat), F.radians(lon)
@@ -93,7 +93,7 @@ def standing_spots(locations: DataFrame) -> DataFrame:
             .groupBy(line, *LINE, KEY, F.col("prev_lat").alias("lat"), F.col("prev_lon").alias("lon"))
             .agg(F.count(F.lit(1)).alias("reports"), F.min("prev_id").alias("first_id"))
             .join(journeys, "line")
-            .withColumns(dict(zip("xyz", _in_space(F.col("lat"), F.col("lon"))))).withColumn("cube", _cube(*"xyz")))
+            .withColumns(dict(zip("xyz", in_space(F.col("lat"), F.col("lon"))))).withColumn("cube", _cube(*"xyz")))
 
 
 def stop_places(locations: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from fleetpulse.operators import journeys as jr
 from fleetpulse.operators import reports as rp
 from fleetpulse.operators import service_quality as quality
 from fleetpulse.operators import snapshot as snap
-from fleetpulse.operators import arrivals, speed_quantiles, stop_places, tracks
+from fleetpulse.operators import arrivals, line_routes, speed_quantiles, stop_places, tracks
 from fleetpulse.plans import reporting, summarise
 from fleetpulse.plans.ingest import ingest_polls
 from fleetpulse.schemas import LOCATION_COLUMNS, LOCATION_NAMES, STORED_SUMMARY_NAMES
@@ -370,6 +370,10 @@ def run_stop_places(spark, data_dir):
     return stop_places.stop_places(locations(spark, data_dir))
 
 
+def run_line_routes(spark, data_dir):
+    return line_routes.line_routes(locations(spark, data_dir))
+
+
 def run_arrival_forecast(spark, data_dir, first_date=dt.date(2024, 3, 25)):
     """Learn and store what is left of journeys, then forecast the later ones from it."""
     path = scratch_dir(spark, "remaining-minutes")
