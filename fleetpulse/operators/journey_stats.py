@@ -77,11 +77,11 @@ def _slim(ordered: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
 
 
 def journey_summaries(locations: DataFrame, drop_threshold: int = 2,
-                      collapse_copies_early: bool = False) -> DataFrame:
+                      collapse_copies_early: bool | None = None) -> DataFrame:
     """Raw position reports to one row per journey (the stored summary columns).
 
-    ``collapse_copies_early`` trades one more shuffle for removing re-served copies
-    map-side (see ``ordered_journeys``); the result is the same.
+    ``collapse_copies_early`` trades one more shuffle for spreading the reports of a line
+    and hour over tasks; by default their number decides (see ``ordered_journeys``).
     """
     ordered = ordered_journeys(locations, drop_threshold, collapse_copies_early)
     return summarise_measured(_slim(ordered).transform(with_segment_measures))

@@ -3,8 +3,9 @@
 A journey is the set of reports sharing ``journey_date_line_ref``. Every journey
 key, and every duplicate group, lies inside one (departure hour, line stem) cell, so
 the whole chain partitions once on ``JOURNEY_CELL`` and every later window and
-aggregate reuses that partitioning: one shuffle from scan to summary. The stem is the
-line reference up to its first underscore. The whole reference would not do: line ``1``
+aggregate reuses that partitioning: one shuffle from scan to summary. If a cell is too large for
+one task, copies are removed by an aggregate before the first shuffle, and journeys are shuffled
+by their key. The stem is the line reference up to its first underscore. The whole reference would not do: line ``1``
 with journey ``2_3`` and line ``1_2`` with journey ``3`` make the same key.
 """
 
@@ -27,6 +28,7 @@ JOURNEY = JOURNEY_CELL + [KEY]
 DEDUP_COLUMNS = ["timestamp", "line_ref", "direction_ref", "vehicle_lat", "vehicle_lon",
                  "vehicle_bearing"]
 STATIONARY_MPH = 1.0
+CELL_REPORTS = 1_000_000  # reports that one task may sort
 
 
 def with_departure_hour(locations: DataFrame) -> DataFrame:
@@ -53,6 +55,17 @@ def can_form_journeys(locations: DataFrame) -> DataFrame:
     return locations.where(F.col(DEPARTURE).isNotNull() & F.col("line_ref").isNotNull())
 
 
+def has_large_cells(locations: DataFrame, apart: Sequence[str] = ()) -> bool:
+    """Whether a journey cell holds over ``CELL_REPORTS`` reports. Reads only the cells' columns.
+
+    That happens if a feed serves reports again in floods, or if all its line references
+    begin alike before their first underscore.
+    """
+    cells = locations.transform(can_form_journeys).transform(with_departure_hour).transform(with_line_stem)
+    largest = cells.groupBy(*apart, *JOURNEY_CELL).count().agg(F.max("count")).first()[0]
+    return (largest or 0) > CELL_REPORTS
+
+
 def dedup_reports(with_hour: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """Keep the lowest ``id`` of each group of equal reports within a departure hour.
 
@@ -101,7 +114,7 @@ def dedup_reports_early(with_hour: DataFrame, apart: Sequence[str] = ()) -> Data
 
 
 def ordered_journeys(locations: DataFrame, drop_threshold: int = 2,
-                     collapse_copies_early: bool = False, apart: Sequence[str] = ()) -> DataFrame:
+                     collapse_copies_early: bool | None = None, apart: Sequence[str] = ()) -> DataFrame:
     """Deduplicate, key, drop short and keyless journeys, and order each journey.
 
     Reports without a timestamp sort after the timed ones of their journey.
@@ -109,15 +122,18 @@ def ordered_journeys(locations: DataFrame, drop_threshold: int = 2,
     report's ``prev_id``, ``prev_timestamp``, ``prev_lat``, ``prev_lon``. Count,
     rank and lag share one window, so they cost one sort.
 
-    By default the reports are shuffled once, on the journey cell, and duplicate
-    removal and journey ordering both run on that partitioning. With
-    ``collapse_copies_early`` duplicates are removed by a partially aggregated
-    ``groupBy`` first (see ``dedup_reports_early``) and journeys are shuffled on their
-    key: one more shuffle, for feeds that re-serve reports in floods.
+    The reports are shuffled once, on the journey cell, and duplicate removal and journey
+    ordering both run on that partitioning. With ``collapse_copies_early`` duplicates are
+    removed by a partially aggregated ``groupBy`` first (see ``dedup_reports_early``) and
+    journeys are shuffled on their key: one more shuffle, but no hot cell. By default that is
+    chosen if ``has_large_cells``, which counts the reports of each cell first. The rows are
+    the same.
 
     ``apart`` names columns, for example the operator, whose values are prepared
     independently of each other, as if each had a table of its own.
     """
+    if collapse_copies_early is None:
+        collapse_copies_early = has_large_cells(locations, apart)
     hours = locations.transform(can_form_journeys).transform(with_departure_hour)
     deduped = (hours.transform(dedup_reports_early, apart).transform(with_line_stem) if collapse_copies_early
                else hours.transform(co_partition, apart).transform(dedup_reports, apart))

@@ -30,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPARE_SHARE, SPARE_METRES = 0.08, 1.28
 FIRST_REACH = 30.0  # metres from a cube's centre to its corners, until a line's distances are known
 JOURNEYS_A_PACK, CUBES_A_PACK, POINTS_AT_ONCE = 64, 1024, 4096
+BATCH_BYTES = 16 << 20  # packs sent to a Python task at once
 COMPARED = f"line string, {KEY} string, cube struct<x:int,y:int,z:int>, metres double"
 
 
@@ -118,9 +119,10 @@ def line_routes(locations: DataFrame) -> DataFrame:
 
     Two journeys are as far apart as their reports are, on average, from the other's nearest report.
     The journey shown is at most a tenth and 0.001 miles farther from the line's others than the most
-    central one is. GPS jumps are left out.
+    central one is. GPS jumps are left out. Bounds the session's Arrow batches by ``BATCH_BYTES``.
     """
     checkpoint_root(locations.sparkSession)
+    locations.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     reports = (measured_tracks(locations, with_departures=True).where("not is_jump")
                .select(F.to_json(F.struct(*LINE)).alias("line"), *LINE, KEY, "seq", "id", "vehicle_lat", "vehicle_lon").checkpoint())
     point = F.struct(*[axis.alias(c) for c, axis in zip("xyz", in_space(F.col("vehicle_lat"), F.col("vehicle_lon")))])

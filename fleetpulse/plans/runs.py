@@ -231,13 +231,12 @@ def run_journey_key(spark, data_dir):
 
 
 def run_dedup_reports(spark, data_dir):
-    return jr.with_departure_hour(locations(spark, data_dir)).transform(jr.dedup_reports)
+    return jr.with_departure_hour(locations(spark, data_dir)).transform(jr.dedup_reports_early)
 
 
 def _deduped_keyed(spark, data_dir):
     return (locations(spark, data_dir).transform(jr.can_form_journeys)
-            .transform(jr.with_departure_hour).transform(jr.co_partition)
-            .transform(jr.dedup_reports).transform(jr.with_journey_keys))
+            .transform(jr.with_departure_hour).transform(jr.dedup_reports_early).transform(jr.with_journey_keys))
 
 
 def run_journey_report_counts(spark, data_dir):

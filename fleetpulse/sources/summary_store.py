@@ -5,7 +5,9 @@ day, never the table. Output goes through the ``rebalance`` hint, so adaptive qu
 execution splits a large day over several tasks and files and merges small ones. Each write is staged through a checkpoint (the shared folder
 named by ``spark.checkpoint.dir``) and then replaces whole date partitions with
 Spark's dynamic partition overwrite. A row that is written again unchanged keeps
-its id, so re-running a write leaves the table exactly as it was.
+its id, so re-running a write leaves the table exactly as it was. The largest id issued is kept
+beside the table in ``<path>_last_id``, so a write needs no scan for it. Rows must therefore be
+written by this module alone.
 """
 
 from __future__ import annotations
@@ -60,6 +62,19 @@ def create_summary_table(spark: SparkSession, rows: DataFrame, path: str) -> Non
      .write.mode("errorifexists").partitionBy("departure_date").parquet(path))
 
 
+def _last_id(spark: SparkSession, path: str) -> int:
+    """The largest id issued so far. The table itself is only searched before its first rewrite."""
+    issued = f"{path.rstrip('/')}_last_id"
+    known = spark.read.schema("last_id long").parquet(issued) if path_exists(spark, issued) else (
+        spark.read.parquet(path).select(F.col("id").alias("last_id")))
+    return int(known.agg(F.max("last_id")).first()[0] or 0)
+
+
+def _note_last_id(spark: SparkSession, path: str, last_id: int) -> None:
+    """Store the largest issued id beside the table, before rows with it are written."""
+    spark.range(1).select(F.lit(last_id).cast("long").alias("last_id")).write.mode("append").parquet(f"{path.rstrip('/')}_last_id")
+
+
 def _same(a: str, b: str) -> Column:
     cond = F.lit(True)
     for c in SUMMARY_NAMES:
@@ -67,18 +82,16 @@ def _same(a: str, b: str) -> Column:
     return cond
 
 
-def _assign_ids(spark: SparkSession, new: DataFrame, old: DataFrame, path: str) -> DataFrame:
+def _assign_ids(new: DataFrame, old: DataFrame, last_id: int) -> DataFrame:
     """Keep the stored id of a row written again unchanged; give other rows fresh ids.
 
-    Fresh ids start above the table's largest id, so they never collide.
+    Fresh ids start above ``last_id``, so they never collide.
     """
-    base = spark.read.parquet(path).agg(F.max("id")).first()[0]
-    base = 0 if base is None else int(base)
     twins = (old.where(F.col(KEY).isNotNull())
              .withColumn("_r", F.row_number().over(Window.partitionBy(KEY).orderBy("id")))
              .where("_r = 1").select("id", *SUMMARY_NAMES))
     joined = new.alias("n").join(twins.alias("o"), F.col(f"n.{KEY}") == F.col(f"o.{KEY}"), "left")
-    fresh = F.lit(base + 1) + F.monotonically_increasing_id()
+    fresh = F.lit(last_id + 1) + F.monotonically_increasing_id()
     return joined.select(
         F.coalesce(F.when(_same("n", "o"), F.col("o.id")), fresh).alias("id"),
         *[F.col(f"n.{c}").alias(c) for c in SUMMARY_NAMES])
@@ -88,10 +101,12 @@ def _rewrite(spark: SparkSession, path: str, new: DataFrame, affected: DataFrame
              replaced: Column, dates: list) -> None:
     """Rewrite the ``dates`` partitions: affected rows not ``replaced``, plus ``new``."""
     kept = affected.where(~replaced)
-    with_ids = _assign_ids(spark, new.select(*SUMMARY_NAMES), affected.where(replaced), path)
+    last_id = _last_id(spark, path)
+    with_ids = _assign_ids(new.select(*SUMMARY_NAMES), affected.where(replaced), last_id)
     result = (kept.select(*STORED_SUMMARY_NAMES)
               .unionByName(with_ids.select(*STORED_SUMMARY_NAMES)))
     staged = _with_date(result).checkpoint(eager=True)
+    _note_last_id(spark, path, max(last_id, staged.agg(F.max("id")).first()[0] or 0))
     _write_partitions(spark, staged, path, dates)
 
 

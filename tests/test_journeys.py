@@ -2,8 +2,9 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetpulse.operators import journey_sql
+from fleetpulse.operators import journey_sql, journeys
 from fleetpulse.operators.journey_stats import (journey_metadata, journey_summaries,
                                                 journey_summaries_approx)
 from fleetpulse.operators.journeys import (consecutive_pairs, dedup_reports, journey_segments,
@@ -67,6 +68,23 @@ def test_lines_that_share_a_key_are_one_journey(spark):
         assert row.num_points == 3
 
 
+def test_copies_and_lines_with_one_prefix_are_spread(spark, monkeypatch):
+    """Made-up flood: one hour of lines GB_0 to GB_39, with 300 copies of one report."""
+    first = golden_rows()[0]
+    rows = [dict(first, id=1000 * line + i, line_ref=f"GB_{line}", timestamp=first["timestamp"] + dt.timedelta(minutes=i))
+            for line in range(40) for i in range(5)] + [dict(first, id=10**6 + i, line_ref="GB_0") for i in range(300)]
+    flood = locations_df(spark, rows)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = []
+        for limit in (1000, 100):
+            monkeypatch.setattr(journeys, "CELL_REPORTS", limit)
+            sizes.append([r["count"] for r in ordered_journeys(flood).groupBy(F.spark_partition_id()).count().collect()])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sizes[0] == [200] and sum(sizes[1]) == 200 and len(sizes[1]) >= 4
+
+
 def test_dedup_keeps_equal_reports_of_other_hours(spark):
     kept = with_departure_hour(locations_df(spark, golden_rows())).transform(dedup_reports)
     ids = {r.id for r in kept.collect()}

@@ -105,3 +105,13 @@ def test_upsert_removes_a_twin_stored_on_another_date(spark, store):
     rows = [r for r in read_summaries(spark, store).collect() if r.journey_date_line_ref == "c"]
     assert [(r.hour, r.time_total_hrs) for r in rows] == [(H(2024, 3, 7, 8), 9.0)]
     assert read_summaries(spark, store).count() == 5
+
+
+def test_ids_are_never_issued_again(spark, store):
+    issued = set()
+    for key in "xyz":
+        upsert_summaries(spark, store, frame(spark, [summary(0, key, H(2024, 3, 8, 8))], with_id=False))
+        (id,) = [r.id for r in read_summaries(spark, store).collect() if r.journey_date_line_ref == key]
+        assert id > max(issued, default=5)
+        issued.add(id)
+        replace_days(spark, store, frame(spark, [], with_id=False), [dt.date(2024, 3, 8)])
