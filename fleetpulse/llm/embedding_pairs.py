@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.components import connected_components, local_roots
-from fleetpulse.llm.tables import stored
+from fleetpulse.llm.tables import broadcast_if_small, stored
 
 SAMPLE = 2_000           # vectors that shape the upper levels
 TOP_NODES = 64
@@ -193,26 +194,33 @@ def _compare(least_cosine: float):
     return compare
 
 
-def _blocks(placed: DataFrame, centres: np.ndarray, reach: float) -> tuple[DataFrame, list[tuple[int, int]]]:
-    """The first block and number of blocks of each cell, and the pairs of blocks to compare."""
+def _blocks(placed: DataFrame, centres: np.ndarray, reach: float) -> tuple[DataFrame, DataFrame]:
+    """The first block and number of blocks of each cell, and the pairs of blocks (i <= j) to compare.
+
+    Only cells, of which there are at most ``TOP_NODES``, are compared here. Their blocks are paired by Spark.
+    """
+    spark = placed.sparkSession
     cells = sorted((r.cell, r.n, r.far) for r in placed.groupBy("cell").agg(
         F.count("*").alias("n"), F.max("far").alias("far")).collect())
     size = int(np.clip(sum(n for _, n, _ in cells) / BLOCKS, *BLOCK_VECTORS))
-    plan, held, room = [], [], 0  # held: the cells of each block
-    for cell, n, far in cells:
+    plan, blocks, room = [], 0, 0
+    for cell, n, _ in cells:
         parts = -(-n // size)
         if parts > 1 or room < n:
-            plan.append((cell, len(held), parts))
-            held += [[(cell, far)] for _ in range(parts)]
+            plan.append((cell, blocks, parts))
+            blocks += parts
             room = size - n if parts == 1 else 0
         else:
-            plan.append((cell, len(held) - 1, 1))
-            held[-1].append((cell, far))
+            plan.append((cell, blocks - 1, 1))
             room -= n
-    apart = distances(centres, centres)
-    near = lambda p, q: any(apart[c, d] <= reach + SLACK + r + s for c, r in held[p] for d, s in held[q])
-    pairs = [(p, q) for p in range(len(held)) for q in range(p, len(held)) if p == q or near(p, q)]
-    return placed.sparkSession.createDataFrame(plan, "cell int, first int, parts int"), pairs
+    apart, far = distances(centres, centres), {cell: far for cell, _, far in cells}
+    near = [(*x[1:], *y[1:]) for x, y in combinations_with_replacement(plan, 2)
+            if apart[x[0], y[0]] <= reach + SLACK + far[x[0]] + far[y[0]]]
+    numbers = lambda first, parts: F.explode(F.sequence(F.col(first), F.col(first) + F.col(parts) - 1))
+    pairs = (spark.createDataFrame(near, "first int, parts int, other int, others int")
+             .select(numbers("first", "parts").alias("i"), "other", "others").repartition("i")
+             .select("i", numbers("other", "others").alias("j")).where("i <= j").distinct())
+    return spark.createDataFrame(plan, "cell int, first int, parts int"), pairs
 
 
 def near_embeddings(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
@@ -226,7 +234,7 @@ def near_embeddings(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
     vectors of their own and returned as one row. Other columns are not read.
     """
     vectors = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), "embedding")
-    spark, reach = vectors.sparkSession, float(np.sqrt(2 - 2 * least_cosine))
+    reach = float(np.sqrt(2 - 2 * least_cosine))
     share = min(1.0, SAMPLE / max(vectors.count(), 1))
     sample = (vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1_000_000 * share)
               .where("embedding is not null").orderBy("vec_id").limit(2 * SAMPLE).toArrow())
@@ -237,8 +245,8 @@ def near_embeddings(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
     block = F.expr("int(first + pmod(xxhash64(vec_id), parts))")
     nodes = stored(placed.join(F.broadcast(plan), "cell").select("vec_id", "unit", block.alias("block")).groupBy("block")
                    .applyInArrow(_nodes(reach / 8), "block int, vec_id long, unit binary, node int, place int"), "cover-tree")
-    meets = spark.createDataFrame([(b, p, q) for p, q in pairs for b in {p, q}], "block int, i int, j int")
-    links = stored(nodes.join(F.broadcast(meets), "block").groupBy("i", "j")
+    meets = stored(pairs.select(F.explode(F.array_distinct(F.array("i", "j"))).alias("block"), "i", "j"), "block-pairs")
+    links = stored(nodes.join(broadcast_if_small(meets, 12), "block").groupBy("i", "j")
                    .applyInArrow(_compare(least_cosine), "a long, b long, links long"), "near-vectors")
     component = connected_components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("n_links"))
