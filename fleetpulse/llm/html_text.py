@@ -52,7 +52,8 @@ IMPLIED_ENDS = {
 PARAGRAPH_LIMITS = CELLS | {"table", "button", "caption", "body"}
 INDENTED = frozenset("li dd blockquote table".split())
 MOST_LEVELS = 20  # lists, quotes and tables nested deeper than this are laid out as plain lines
-MOST_PADDING = 4  # blanks make a table at most about so many times as long as its text
+WIDEST_CELL = 100  # longer lines stick out of their column and do not widen it
+WIDEST_TABLE = 250  # columns that would begin farther right are not aligned, so few letters never need many blanks
 
 
 class Block:
@@ -107,26 +108,17 @@ def placed_cells(rows: list[list[tuple[list[str], int, int]]]) -> list[list[tupl
 
 
 def table_lines(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
-    """Cells as text columns, two spaces apart."""
+    """Cells as text columns, two spaces apart. A row looks the same however many others there are."""
     placed = placed_cells(rows)
     columns = sorted({start for row in placed for start, _, _ in row})
     width = dict.fromkeys(columns, 0)
-    height = text = 0
     for row in placed:
-        height += max((len(lines) for _, _, lines in row), default=0)
         for start, end, lines in row:
-            text += sum(map(len, lines))
             if bisect_right(columns, end - 1) == bisect_right(columns, start):
-                width[start] = max(width[start], max(map(len, lines), default=0))
-    blanks = height * sum(width.values())
-    for column in sorted(columns, key=width.get, reverse=True):
-        if blanks <= MOST_PADDING * text + 10_000:
-            break
-        blanks -= height * width[column]
-        width[column] = 0
+                width[start] = max(width[start], max((len(line) for line in lines if len(line) <= WIDEST_CELL), default=0))
     left, room = {}, 0
     for column in columns:
-        left[column] = room
+        left[column] = room if room <= WIDEST_TABLE else 0
         room += width[column] + 2
     out = []
     for row in placed:

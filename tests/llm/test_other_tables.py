@@ -47,6 +47,12 @@ def test_visible_text(spark, page, text):
     assert df.select(visible_text(df.html)).first()[0] == text
 
 
+@pytest.mark.parametrize("cell", ["w" * 90, "w" * 3000])
+def test_long_tables_are_laid_out_like_short_ones(cell):
+    short, long = (render(f"<table><tr><td>{cell}<td>1" + "<tr><td>x<td>2<td>y" * rows + "</table>").split("\n") for rows in (2, 4000))
+    assert long == short[:1] + short[1:2] * 4000
+
+
 @pytest.mark.parametrize("part", ["<a ", "<div>", "<div>x", "<ul><li>x", "<blockquote>x<br>y", "<table><tr><td>x", "<td colspan=1000 rowspan=9>x",
                                   "</b>", "<i></p>", "<i><td></b>", "<a b='", "<a b=\"'>", "<p>x<i>", "<!--", "<script>", "&amp", "<tr><td>x" + "<td>" * 9])
 def test_broken_pages_take_time_in_proportion(part):
