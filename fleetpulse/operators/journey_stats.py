@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.journeys import (JOURNEY, KEY, STATIONARY_MPH, ordered_journeys,
-                                           with_segment_measures)
+                                           report_counts, spread, with_segment_measures)
 from fleetpulse.operators.medians import median_agg, with_median_ranks
 from fleetpulse.schemas import JOURNEY_METADATA, SUMMARY_NAMES
 
@@ -83,8 +83,15 @@ def journey_summaries(locations: DataFrame, drop_threshold: int = 2,
     ``collapse_copies_early`` trades one more shuffle for spreading the reports of a line
     and hour over tasks; by default their number decides (see ``ordered_journeys``).
     """
-    ordered = ordered_journeys(locations, drop_threshold, collapse_copies_early)
-    return summarise_measured(_slim(ordered).transform(with_segment_measures))
+    return _exact_summaries(locations, drop_threshold, collapse_copies_early)
+
+
+def _exact_summaries(locations: DataFrame, drop_threshold: int, collapse_copies_early: bool | None = None,
+                     apart: Sequence[str] = ()) -> DataFrame:
+    counts = report_counts(locations, apart)
+    ordered = ordered_journeys(locations, drop_threshold, collapse_copies_early, apart, counts)
+    measured = _slim(ordered, apart).transform(with_segment_measures)
+    return summarise_measured(spread(measured, counts[0], [*apart, *JOURNEY]), apart=apart)
 
 
 def journey_summaries_by_operator(locations: DataFrame, drop_threshold: int = 2) -> DataFrame:
@@ -94,9 +101,7 @@ def journey_summaries_by_operator(locations: DataFrame, drop_threshold: int = 2)
     references, and a journey that two of them run jointly is reported by both.
     Reports without an operator belong to no journey.
     """
-    apart = ["operator_ref"]
-    ordered = ordered_journeys(locations.where(F.col("operator_ref").isNotNull()), drop_threshold, apart=apart)
-    return summarise_measured(_slim(ordered, apart).transform(with_segment_measures), apart=apart)
+    return _exact_summaries(locations.where(F.col("operator_ref").isNotNull()), drop_threshold, apart=["operator_ref"])
 
 
 def journey_summaries_approx(locations: DataFrame, drop_threshold: int = 2,

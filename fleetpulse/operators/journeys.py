@@ -3,7 +3,8 @@
 A journey is the set of reports sharing ``journey_date_line_ref``. Every journey
 key, and every duplicate group, lies inside one (departure hour, line stem) cell, so
 the whole chain partitions once on ``JOURNEY_CELL`` and every later window and
-aggregate reuses that partitioning: one shuffle from scan to summary. If a cell is too large for
+aggregate reuses that partitioning: one shuffle from scan to summary. The number of reports decides
+the number of tasks, so that a task's share does not grow with the history. If a cell is too large for
 one task, copies are removed by an aggregate before the first shuffle, and journeys are shuffled
 by their key. The stem is the line reference up to its first underscore. The whole reference would not do: line ``1``
 with journey ``2_3`` and line ``1_2`` with journey ``3`` make the same key.
@@ -11,6 +12,7 @@ with journey ``2_3`` and line ``1_2`` with journey ``3`` make the same key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -29,6 +31,7 @@ DEDUP_COLUMNS = ["timestamp", "line_ref", "direction_ref", "vehicle_lat", "vehic
                  "vehicle_bearing"]
 STATIONARY_MPH = 1.0
 CELL_REPORTS = 1_000_000  # reports that one task may sort
+REPORTS_A_TASK = 100_000  # on average, once there are enough for all cores
 
 
 def with_departure_hour(locations: DataFrame) -> DataFrame:
@@ -41,9 +44,14 @@ def with_line_stem(df: DataFrame) -> DataFrame:
     return df.withColumn("line_stem", F.substring_index("line_ref", "_", 1))
 
 
-def co_partition(df: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
-    """Hash-partition on the journey cell so all later windows need no shuffle."""
-    return df.transform(with_line_stem).repartition(*apart, *JOURNEY_CELL)
+def spread(df: DataFrame, reports: int, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition ``reports`` rows on the keys, into tasks of about ``REPORTS_A_TASK``.
+
+    Few rows are left to the session's settings. Those would make tasks larger as rows increase.
+    """
+    tasks = math.ceil(reports / REPORTS_A_TASK)
+    enough = tasks > df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(tasks, *keys) if enough else df.repartition(*keys)
 
 
 def can_form_journeys(locations: DataFrame) -> DataFrame:
@@ -55,15 +63,16 @@ def can_form_journeys(locations: DataFrame) -> DataFrame:
     return locations.where(F.col(DEPARTURE).isNotNull() & F.col("line_ref").isNotNull())
 
 
-def has_large_cells(locations: DataFrame, apart: Sequence[str] = ()) -> bool:
-    """Whether a journey cell holds over ``CELL_REPORTS`` reports. Reads only the cells' columns.
+def report_counts(locations: DataFrame, apart: Sequence[str] = ()) -> tuple[int, int]:
+    """The reports that can form journeys: in all, and in the largest journey cell.
 
-    That happens if a feed serves reports again in floods, or if all its line references
-    begin alike before their first underscore.
+    Reads only the cells' columns. A cell gets over ``CELL_REPORTS`` reports if a feed serves
+    reports again in floods, or if all its line references begin alike before their first underscore.
     """
     cells = locations.transform(can_form_journeys).transform(with_departure_hour).transform(with_line_stem)
-    largest = cells.groupBy(*apart, *JOURNEY_CELL).count().agg(F.max("count")).first()[0]
-    return (largest or 0) > CELL_REPORTS
+    total, largest = (cells.groupBy(*apart, *JOURNEY_CELL).count()
+                      .agg(F.sum("count"), F.max("count")).first())
+    return total or 0, largest or 0
 
 
 def dedup_reports(with_hour: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
@@ -114,7 +123,8 @@ def dedup_reports_early(with_hour: DataFrame, apart: Sequence[str] = ()) -> Data
 
 
 def ordered_journeys(locations: DataFrame, drop_threshold: int = 2,
-                     collapse_copies_early: bool | None = None, apart: Sequence[str] = ()) -> DataFrame:
+                     collapse_copies_early: bool | None = None, apart: Sequence[str] = (),
+                     counts: tuple[int, int] | None = None) -> DataFrame:
     """Deduplicate, key, drop short and keyless journeys, and order each journey.
 
     Reports without a timestamp sort after the timed ones of their journey.
@@ -126,18 +136,22 @@ def ordered_journeys(locations: DataFrame, drop_threshold: int = 2,
     ordering both run on that partitioning. With ``collapse_copies_early`` duplicates are
     removed by a partially aggregated ``groupBy`` first (see ``dedup_reports_early``) and
     journeys are shuffled on their key: one more shuffle, but no hot cell. By default that is
-    chosen if ``has_large_cells``, which counts the reports of each cell first. The rows are
-    the same.
+    chosen if a cell has over ``CELL_REPORTS`` reports. The rows are the same. ``counts`` are the
+    ``report_counts`` of the locations, if the caller has them already.
 
     ``apart`` names columns, for example the operator, whose values are prepared
     independently of each other, as if each had a table of its own.
     """
+    reports, largest = counts or report_counts(locations, apart)
     if collapse_copies_early is None:
-        collapse_copies_early = has_large_cells(locations, apart)
+        collapse_copies_early = largest > CELL_REPORTS
     hours = locations.transform(can_form_journeys).transform(with_departure_hour)
     deduped = (hours.transform(dedup_reports_early, apart).transform(with_line_stem) if collapse_copies_early
-               else hours.transform(co_partition, apart).transform(dedup_reports, apart))
+               else hours.transform(with_line_stem).transform(spread, reports, [*apart, *JOURNEY_CELL])
+               .transform(dedup_reports, apart))
     keyed = deduped.transform(with_journey_keys).where(F.col(KEY).isNotNull())
+    if collapse_copies_early:
+        keyed = spread(keyed, reports, [*apart, *JOURNEY])
     w = Window.partitionBy(*apart, *JOURNEY).orderBy(F.col("timestamp").asc_nulls_last(), "id")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (keyed

@@ -161,3 +161,17 @@ def test_collapsing_copies_early_gives_the_same_summaries(spark, folder):
     key = lambda r: r.journey_date_line_ref
     assert sorted(journey_summaries(golden, collapse_copies_early=True).collect(), key=key) == \
         sorted(journey_summaries(golden).collect(), key=key)
+
+
+def test_more_reports_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    """Made-up journeys of 40 lines; adaptive execution would put them all into one task."""
+    monkeypatch.setattr(journeys, "REPORTS_A_TASK", 20)
+    made = spark.range(2000).selectExpr(
+        "id", "timestamp'2024-03-04 10:00:00' + make_interval(0, 0, 0, 0, 0, id div 40) AS timestamp", "concat('L', id % 40) AS line_ref",
+        "'OUTBOUND' AS direction_ref", "'KTRX' AS operator_ref",
+        "timestamp'2024-03-04 10:00:00' + make_interval(0, 0, 0, 0, 0, id % 40) AS origin_aimed_departure_time",
+        "53.0 + id / 1e5 AS vehicle_lat", "-2.9D AS vehicle_lon", "1.0D AS vehicle_bearing", "'7' AS vehicle_journey_ref")
+    rows = journeys.ordered_journeys(made).withColumn("task", F.spark_partition_id())
+    sizes = [r["count"] for r in rows.groupBy("task").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 400
+    assert journeys.spread(made, 2000, ["line_ref"]).rdd.getNumPartitions() == 100
