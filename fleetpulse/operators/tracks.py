@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import geodesic_miles
 from fleetpulse.functions.geodesic import vincenty_miles
 from fleetpulse.operators.journeys import (DEPARTURE, JOURNEY, KEY, STATIONARY_MPH, elapsed_hours,
-                                           ordered_journeys)
+                                           ordered_journeys, report_counts, spread)
 from fleetpulse.operators.service_quality import located_reports
+from fleetpulse.session import checkpoint_root
 
 # Ship this module's functions with the tasks, so executors need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 METRES_PER_MILE = 1609.344
 TOP_MPH = 100.0
+# The earth's least and greatest radius of curvature in miles. Times an angle, they bound a distance.
+LEAST_RADIUS, GREATEST_RADIUS = 6335430.0 / METRES_PER_MILE, 6399600.0 / METRES_PER_MILE
+ROUNDING_MILES = 1e-4
 NEAR_SECONDS = 30
 NEAR_METRES = 200.0
 MATCH_SECONDS = 60
@@ -32,6 +36,26 @@ LEAVING = ["operator_ref", "line_ref", "direction_ref", "left_at"]
 MEASURED = "is_jump boolean, dist_miles double, speed_mph double"
 
 
+def _first_agreeing(i: int, later: np.ndarray, hours: np.ndarray, lat: np.ndarray, lon: np.ndarray, places: np.ndarray) -> int:
+    """The position in ``later`` of the first report that a bus could get to from report ``i``, or -1.
+
+    Angles between the places settle most cases; only the others need the exact distance.
+    """
+    allowed = TOP_MPH * (hours[later] - hours[i])
+    chord = np.sqrt(((places[later] - places[i]) ** 2).sum(axis=1))
+    angle = 2 * np.arcsin(np.minimum(chord / 2, 1))
+    agrees = angle * GREATEST_RADIUS + ROUNDING_MILES <= allowed
+    end = int(agrees.argmax()) if agrees.any() else len(later)
+    unsure = np.flatnonzero(angle[:end] * LEAST_RADIUS - ROUNDING_MILES <= allowed[:end])
+    if len(unsure):
+        at = later[unsure]
+        miles, _ = vincenty_miles(np.full(len(at), lat[i]), np.full(len(at), lon[i]), lat[at], lon[at])
+        near = unsure[miles <= allowed[unsure]]
+        if len(near):
+            return int(near[0])
+    return end if end < len(later) else -1
+
+
 def largest_agreeing_set(hours: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     """Which reports belong to the largest set that could all be true; of several, the earliest.
 
@@ -41,15 +65,16 @@ def largest_agreeing_set(hours: np.ndarray, lat: np.ndarray, lon: np.ndarray) ->
     at the longest chains first. On ordinary tracks it agrees with one of the first it meets.
     """
     n = len(hours)
+    phi, theta = np.radians(lat), np.radians(lon)
+    places = np.stack([np.cos(phi) * np.cos(theta), np.cos(phi) * np.sin(theta), np.sin(phi)], axis=1)
     by_length: list[list[int]] = [[]]
     length, following = np.ones(n, dtype=np.int64), np.full(n, -1)
     for i in range(n - 1, -1, -1):
         for size in range(len(by_length) - 1, 0, -1):
             later = np.array(by_length[size][::-1])
-            miles, _ = vincenty_miles(np.full(len(later), lat[i]), np.full(len(later), lon[i]), lat[later], lon[later])
-            agrees = np.flatnonzero(miles <= TOP_MPH * (hours[later] - hours[i]))
-            if len(agrees):
-                length[i], following[i] = size + 1, later[agrees[0]]
+            first = _first_agreeing(i, later, hours, lat, lon, places)
+            if first >= 0:
+                length[i], following[i] = size + 1, later[first]
                 break
         if length[i] == len(by_length):
             by_length.append([])
@@ -62,9 +87,8 @@ def largest_agreeing_set(hours: np.ndarray, lat: np.ndarray, lon: np.ndarray) ->
     return kept
 
 
-def _without_jumps(journey: pd.DataFrame) -> pd.DataFrame:
-    """Mark one journey's jumps and measure the way between the other reports."""
-    journey = journey.sort_values("seq", ignore_index=True)
+def _without_jumps(journey: pd.DataFrame) -> dict[str, np.ndarray]:
+    """Mark the jumps of one journey in order, and measure the way between the other reports."""
     hours = (journey["micros"] - journey["micros"].iloc[0]).to_numpy() / 3.6e9
     lat, lon = journey["vehicle_lat"].to_numpy(), journey["vehicle_lon"].to_numpy()
     kept = largest_agreeing_set(hours, lat, lon)
@@ -73,7 +97,7 @@ def _without_jumps(journey: pd.DataFrame) -> pd.DataFrame:
     miles[at[1:]], _ = vincenty_miles(lat[at[:-1]], lon[at[:-1]], lat[at[1:]], lon[at[1:]])
     passed = np.diff(hours[at])
     speed[at[1:]] = np.divide(miles[at[1:]], passed, out=np.full(len(passed), np.nan), where=passed > 0)
-    return pd.DataFrame({"id": journey["id"], "is_jump": ~kept, "dist_miles": miles, "speed_mph": speed})
+    return {"is_jump": ~kept, "dist_miles": miles, "speed_mph": speed}
 
 
 def measured_tracks(locations: DataFrame, with_departures: bool = False) -> DataFrame:
@@ -85,7 +109,10 @@ def measured_tracks(locations: DataFrame, with_departures: bool = False) -> Data
     """
     columns = TRACK + (LEAVING if with_departures else [])
     hours, whole, in_order = elapsed_hours(), Window.partitionBy(*JOURNEY), Window.partitionBy(*JOURNEY).orderBy("seq")
-    pairs = geodesic_miles(ordered_journeys(located_reports(locations)), "prev_lat", "prev_lon", "vehicle_lat", "vehicle_lon")
+    located = located_reports(locations)
+    counts = report_counts(located)
+    pairs = spread(geodesic_miles(ordered_journeys(located, counts=counts), "prev_lat", "prev_lon", "vehicle_lat", "vehicle_lon"),
+                   counts[0], JOURNEY)
     jump = F.coalesce(F.col("dist_miles") > TOP_MPH * hours, F.lit(False))
     moving = F.when((hours != 0) & (F.col("dist_miles") / hours >= STATIONARY_MPH), F.col("seq"))
     judged = (pairs.withColumns({"_jumps": F.max(jump).over(whole), "left_at": F.min_by("prev_timestamp", moving).over(whole)})
@@ -101,7 +128,8 @@ def measured_tracks(locations: DataFrame, with_departures: bool = False) -> Data
 
 def _searched(columns: list[str]):
     def searched(journey: pd.DataFrame) -> pd.DataFrame:
-        return journey[columns].merge(_without_jumps(journey), on="id")
+        journey = journey.sort_values("seq", ignore_index=True)
+        return journey[columns].assign(**_without_jumps(journey))
     return searched
 
 
@@ -132,11 +160,13 @@ def bus_bunching(locations: DataFrame) -> DataFrame:
     Buses count from when they leave their origin, and without GPS jumps. Reports meet only in
     slots of time and latitude, so a busy line is spread over as many keys as it has moments.
     """
+    checkpoint_root(locations.sparkSession)
     group = LEAVING[:3]
     seconds = F.unix_micros("timestamp") / F.lit(1e6)
     reports = (measured_tracks(locations, with_departures=True)
                .where("not is_jump and vehicle_ref is not null and timestamp >= left_at")
-               .select(KEY, *group, "vehicle_ref", "timestamp", "vehicle_lat", "vehicle_lon", seconds.alias("seconds")))
+               .select(KEY, *group, "vehicle_ref", "timestamp", "vehicle_lat", "vehicle_lon", seconds.alias("seconds"))
+               .checkpoint())
     a = reports.select(*[F.col(c).alias(f"a_{c}") for c in reports.columns],
                        _slot(F.col("seconds"), 2 * NEAR_SECONDS).alias("a_time"), _slot(F.col("vehicle_lat"), 2 * REACH_DEGREES).alias("a_place"))
     b = (reports.withColumn("time", F.explode(_slots(F.col("seconds"), 2 * NEAR_SECONDS, NEAR_SECONDS)))

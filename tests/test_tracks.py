@@ -136,3 +136,14 @@ def test_joint_journeys_match_all_pairs(spark, folder):
                 want.add((key, partner, mine[key][0].operator_ref, reports[0].operator_ref, len(reports), matched))
     assert {tuple(r) for r in tracks.joint_journeys(own, partners).collect()} == want
     assert want or "odd" in folder
+
+
+def test_few_exact_distances_are_needed(monkeypatch):
+    """A made-up track of 2,000 reports, 20 of which jump away."""
+    measured = []
+    exact = tracks.vincenty_miles
+    monkeypatch.setattr(tracks, "vincenty_miles", lambda *points: measured.append(len(points[0])) or exact(*points))
+    lat = 53 + np.arange(2000) * 1e-4
+    lat[50::100] += 1
+    kept = tracks.largest_agreeing_set(np.arange(2000) / 360, lat, np.full(2000, -2.9))
+    assert list(np.flatnonzero(~kept)) == list(range(50, 2000, 100)) and sum(measured) < 100
