@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -30,6 +31,7 @@ LEAST_JOURNEYS = 3
 LEAST_SHARE = 5  # one in so many of the line's journeys
 CUBE_METRES = 28.0  # its diagonal is 48.5 m
 CUBES_IN_REACH = range(-2, 3)
+BLOCK = 5  # cubes from one block to the next; blocks are twice as long, so one holds all that a cube reaches
 AXIS_BITS = 19
 EARTH_RADIUS, FLATTENING = 6378137.0, 1 / 298.257223563
 
@@ -56,11 +58,34 @@ def _cubes_around(cube: str) -> Column:
     return F.explode(F.transform(F.array(*map(F.lit, steps)), lambda step: F.col(cube) + step))
 
 
-def _within_reach(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Pairs of spots of one line that are at most 50 metres apart; columns of ``b`` start with ``b_``."""
+def _block(cube: str, back: int) -> Column:
+    """The number of the block that begins at or before the cube ``back`` steps back on every axis."""
+    number = F.lit(0).cast("long")
+    for axis in (2, 1, 0):
+        place = F.shiftright(cube, axis * AXIS_BITS).bitwiseAND((1 << AXIS_BITS) - 1)
+        number = F.shiftleft(number, AXIS_BITS) + F.floor((place - back) / BLOCK)
+    return number
+
+
+def _hopeful_cubes(cubes: DataFrame, enough: Callable[[Column], Column]) -> DataFrame:
+    """The cubes whose block has enough journeys. Spares most cubes a look at each of their neighbours."""
+    steps = [(x << 2 * AXIS_BITS) + (y << AXIS_BITS) + z for x, y, z in itertools.product((0, 1), repeat=3)]
+    blocks = (cubes.select("line", "here", F.explode(F.transform(F.array(*map(F.lit, steps)), lambda step: _block("cube", 0) - step)).alias("block"))
+              .groupBy("line", "block").agg(F.sum("here").alias("in_block")))
+    return (cubes.withColumn("block", _block("cube", max(CUBES_IN_REACH))).join(blocks, ["line", "block"])
+            .where(enough(F.col("in_block"))).drop("block", "in_block"))
+
+
+def _within_reach(a: DataFrame, b: DataFrame, later: bool = False) -> DataFrame:
+    """Pairs of spots of one line that are at most 50 metres apart; columns of ``b`` start with ``b_``.
+
+    Cubes find each other before their spots do. With ``later``, the second is in a cube of a higher number.
+    """
+    near = (a.select("line", "cube").distinct().withColumn("around", _cubes_around("cube")).where(F.col("around") > F.col("cube") if later else F.lit(True))
+            .join(b.select("line", F.col("cube").alias("around")).distinct(), ["line", "around"]))
     b = b.select(*[F.col(c).alias(f"b_{c}") for c in b.columns])
     chord = sum(((F.col(c) - F.col(f"b_{c}")) * (F.col(c) - F.col(f"b_{c}")) for c in "xyz"), F.lit(0.0))
-    pairs = (a.withColumn("around", _cubes_around("cube"))
+    pairs = (a.join(near, ["line", "cube"])
              .join(b, (F.col("line") == F.col("b_line")) & (F.col("around") == F.col("b_cube")) & (chord <= REACH_METRES ** 2 + 0.01)))
     return geodesic_miles(pairs, "lat", "lon", "b_lat", "b_lon").where(F.col("dist_miles") * METRES_PER_MILE <= REACH_METRES)
 
@@ -111,9 +136,9 @@ def stop_places(locations: DataFrame) -> DataFrame:
     spots = standing_spots(locations).checkpoint()
     enough = lambda journeys: (journeys >= LEAST_JOURNEYS) & (LEAST_SHARE * journeys >= F.col("journeys"))
     cubes = spots.groupBy("line", "cube", "journeys").agg(F.count_distinct(KEY).alias("here"))
-    around = (cubes.select("line", F.col("here").alias("near"), _cubes_around("cube").alias("cube"))
-              .groupBy("line", "cube").agg(F.sum("near").alias("near")))
-    judged = (cubes.join(around, ["line", "cube"]).where(enough(F.col("near")))
+    around = cubes.select("line", F.col("cube").alias("around"), F.col("here").alias("near"))
+    judged = (_hopeful_cubes(cubes, enough).withColumn("around", _cubes_around("cube")).join(around, ["line", "around"])
+              .groupBy("line", "cube", "journeys", "here").agg(F.sum("near").alias("near")).where(enough(F.col("near")))
               .select("line", "cube", enough(F.col("here")).alias("sure")))
     hopeful = spots.join(judged, ["line", "cube"])
     spot = ["line", "cube", KEY, "lat", "lon"]
@@ -123,7 +148,7 @@ def stop_places(locations: DataFrame) -> DataFrame:
              .unionByName(hopeful.where("not sure").drop("sure").join(compared, spot, "left_semi"))).checkpoint()
 
     points = dense.select("line", "cube", "lat", "lon", *"xyz").distinct()
-    links = (_within_reach(points, points).where("cube < b_cube").select("line", "cube", "b_cube")
+    links = (_within_reach(points, points, later=True).select("line", "cube", "b_cube")
              .unionByName(points.select("line", "cube", F.col("cube").alias("b_cube"))).distinct())
     places = links.groupBy("line").applyInPandas(_joined_cubes, "line string, cube long, place long")
     mean = lambda degrees: (F.sum(F.col(degrees) * F.col("reports")) / F.sum("reports")).alias(degrees)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from fleetpulse.functions.geodesic import vincenty_miles
+from fleetpulse.operators import stop_places as stop_places_module
 from fleetpulse.operators.arrivals import arrival_forecast, remaining_minutes
 from fleetpulse.operators.journeys import (DEPARTURE, KEY, dedup_reports, journey_segments, preprocess_locations,
                                            with_departure_hour, with_journey_keys)
@@ -159,3 +160,14 @@ def test_late_reports_and_restarts_revise_shifts(spark, sf0001, workdir):
     shifts.update_shifts(spark, spark.read.parquet(f"{workdir}/landed").where("id % 5 = 0"), 5, path)
     assert sorted(once) == sorted(shifts.vehicle_shifts(spark, path).collect())
     assert {tuple(r) for r in once} == shifts_one_by_one(locations)
+
+
+def test_blocks_spare_cubes_without_losing_one(spark):
+    """Made-up cubes: a crowd, and many that stand alone."""
+    number = lambda x, y, z: sum((a + (1 << 18)) << shift for a, shift in ((x, 38), (y, 19), (z, 0)))
+    crowd = [(x, y, -3) for x in range(-4, 1) for y in range(7, 12)]
+    alone = [(40 * i, 100 - 40 * i, 50) for i in range(1, 200)]
+    cubes = spark.createDataFrame([("L", number(*c), 1, 25) for c in crowd + alone], "line string, cube long, here long, journeys long")
+    got = {r.cube for r in stop_places_module._hopeful_cubes(cubes, lambda near: near >= 9).collect()}
+    near = {number(*c) for c in crowd if sum(max(abs(a - b) for a, b in zip(c, d)) <= 2 for d in crowd) >= 9}
+    assert near <= got <= {number(*c) for c in crowd}
