@@ -227,10 +227,10 @@ def _repeated_runs(texts: DataFrame, min_words: int, prefix_words: int, tree_sli
     if hot:
         runs = stored(contents.where("hot").mapInArrow(
             _whole_runs(min_words), "anchor long, slice long, doc_id long, run long, index int"), "hot-runs")
-        first = stored(runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("first")), "hot-nodes")
-        bit = F.when(F.col("first") < F.col("doc_id"), F.expr("shiftleft(1L, index)")).otherwise(F.lit(0))
-        masks = masks.union(runs.join(first, ["anchor", "run"]).groupBy("anchor", "slice")
-                            .agg(F.bit_or(bit).alias("mask")))
+        first = stored(runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                       .where("first < last").drop("last"), "hot-nodes")
+        masks = masks.union(runs.join(first, ["anchor", "run"]).where("first < doc_id").groupBy("anchor", "slice")
+                            .agg(F.bit_or(F.expr("shiftleft(1L, index)")).alias("mask")))
     marked = stored(owners.select("anchor", "slice", F.col("owner.doc_id").alias("first_doc"))
                     .join(masks, ["anchor", "slice"], "left"), "marked-slices")
     whole = F.expr("shiftrightunsigned(-1L, 64 - runs)")
