@@ -12,9 +12,10 @@ doc_id. Indexing every suffix of a corpus would multiply it, so the trees are sp
 3. The remaining slices are partitioned by anchor. Each partition builds the suffix tree
    of its slices down to depth ``min_words``; a node there that is reached from several
    documents is a repeat, and its first document keeps it.
-4. A prefix shared by more than ``tree_slices`` slices would not fit one task. There the
-   prefix is lengthened to the whole run, so a node is one group of an aggregation, which
-   Spark combines before shuffling.
+4. A prefix shared by more than ``tree_slices`` slices would not fit one task. These slices
+   go through the same steps with a prefix longer by half of what is left of a run. Most
+   text around a frequent phrase occurs once and is dropped there. At the latest the prefix is
+   the whole run, so a node is one group of an aggregation, which Spark combines before shuffling.
 """
 
 from __future__ import annotations
@@ -62,11 +63,27 @@ def anchored_slices(words: Words, min_words: int, prefix_words: int):
     return runs[at], np.diff(np.append(at, len(runs))), anchor[at]
 
 
+def _packed(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All words of a column of slices, and the number of words of each slice."""
+    blobs = column.to_pylist()
+    return (np.frombuffer(b"".join(blobs), dtype=np.uint64),
+            np.array([len(b) // 8 for b in blobs], dtype=np.int64))
+
+
+def _words(texts: pa.Array) -> Words:
+    """The words of texts, or of slices that hold only the hashes of theirs."""
+    if not pa.types.is_binary(texts.type):
+        return split_words(texts)
+    words, sizes = _packed(texts)
+    none = np.zeros(0, dtype=np.int64)
+    return Words(words, np.append(0, np.cumsum(sizes)), none, none, none, none)
+
+
 def _sample(min_words: int, prefix_words: int):
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                words = split_words(part.column("text"))
+                words = _words(part.column("text"))
                 first, runs, anchor = anchored_slices(words, min_words, prefix_words)
                 row = words.text_of_word()[first] if len(first) else first
                 yield pa.RecordBatch.from_arrays([
@@ -84,7 +101,7 @@ def _contents(min_words: int):
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                words = split_words(part.column("text"))
+                words = _words(part.column("text"))
                 wanted = part.column("wanted")
                 field = {f.name: wanted.flatten().field(i) for i, f in enumerate(wanted.type.value_type)}
                 row = np.repeat(np.arange(len(part)), np.diff(wanted.offsets.to_numpy()))
@@ -116,16 +133,9 @@ def tree_nodes(words: np.ndarray, left: np.ndarray, depth: int) -> np.ndarray:
     return node
 
 
-def _packed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """All words of the slices in a table, and the number of words of each slice."""
-    blobs = table.column("words").to_pylist()
-    return (np.frombuffer(b"".join(blobs), dtype=np.uint64),
-            np.array([len(b) // 8 for b in blobs], dtype=np.int64))
-
-
 def _suffix_trees(min_words: int):
     def trees(table: pa.Table) -> pa.Table:
-        words, sizes = _packed(table)
+        words, sizes = _packed(table.column("words"))
         ends = np.cumsum(sizes)
         row = np.repeat(np.arange(len(sizes)), sizes)
         node = tree_nodes(words, ends[row] - np.arange(len(words)), min_words)
@@ -137,27 +147,10 @@ def _suffix_trees(min_words: int):
         mask = np.zeros(len(sizes), dtype=np.uint64)
         np.bitwise_or.at(mask, row[repeat],
                          np.uint64(1) << (repeat - (ends - sizes)[row[repeat]]).astype(np.uint64))
-        return pa.table({"anchor": table.column("anchor"), "slice": table.column("slice"),
-                         "mask": pa.array(signed(mask))})
+        return pa.table({"slice": table.column("slice"), "mask": pa.array(signed(mask))})
     return trees
 
 
-def _whole_runs(min_words: int):
-    def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, sizes = _packed(pa.Table.from_batches([batch]))
-            runs = sizes - min_words + 1
-            row = np.repeat(np.arange(len(sizes)), runs)
-            index = np.arange(len(row)) - (np.cumsum(runs) - runs)[row]
-            first = (np.cumsum(sizes) - sizes)[row] + index
-            yield pa.RecordBatch.from_arrays([
-                *(batch.column(c).take(pa.array(row)) for c in ("anchor", "slice", "doc_id")),
-                pa.array(signed(spans_hash(words, first, first + min_words, _WORD_BASE))),
-                pa.array(index.astype(np.int32)),
-            ], names=["anchor", "slice", "doc_id", "run", "index"])
-    return whole_runs
-
-
 def _cut(min_words: int):
     """Drop the words of the listed runs and join the others by one space."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,11 +196,17 @@ def joined_words(words: Words, kept: np.ndarray) -> tuple[pa.Array, np.ndarray]:
 
 
 def _repeated_runs(texts: DataFrame, min_words: int, prefix_words: int, tree_slices: int) -> DataFrame:
-    """(doc_id, text_key, start, mask): bit i of mask marks a repeated run at word start + i."""
+    """(doc_id, text_key, start, mask): bit i of mask marks a repeated run at word start + i.
+
+    Instead of texts, ``texts`` can hold slices of them, as the hashes of their words.
+    """
     found = stored(texts.mapInArrow(_sample(min_words, prefix_words), SLICES), "slices")
-    shared = stored(found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-                    .where("a < b").select("anchor"), "shared-anchors")
-    found = stored(found.join(shared, "anchor"), "shared-slices")
+    shared = stored(found.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                    .where("first < last").select("anchor", "first"), "shared-anchors")
+    if prefix_words == min_words:
+        return (found.join(shared, "anchor").where("doc_id > first")
+                .select("doc_id", "text_key", "start", F.lit(1).cast("long").alias("mask")))
+    found = stored(found.join(shared.select("anchor"), "anchor"), "shared-slices")
     owners = stored(found.groupBy("anchor", "slice").agg(
         F.min(F.struct("doc_id", "text_key", "start", "runs")).alias("owner")), "slice-owners")
     forks = stored(owners.groupBy("anchor").count().where("count > 1")
@@ -223,16 +222,14 @@ def _repeated_runs(texts: DataFrame, min_words: int, prefix_words: int, tree_sli
     n, hot = contents.agg(F.count("*"), F.count_if("hot")).first()
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(max(64, n // 20_000)))
     masks = (contents.where("not hot").groupBy(bucket)
-             .applyInArrow(_suffix_trees(min_words), "anchor long, slice long, mask long"))
+             .applyInArrow(_suffix_trees(min_words), "slice long, mask long"))
     if hot:
-        runs = stored(contents.where("hot").mapInArrow(
-            _whole_runs(min_words), "anchor long, slice long, doc_id long, run long, index int"), "hot-runs")
-        first = stored(runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                       .where("first < last").drop("last"), "hot-nodes")
-        masks = masks.union(runs.join(first, ["anchor", "run"]).where("first < doc_id").groupBy("anchor", "slice")
-                            .agg(F.bit_or(F.expr("shiftleft(1L, index)")).alias("mask")))
+        crowded = contents.where("hot").select("doc_id", F.col("slice").alias("text_key"), F.col("words").alias("text"))
+        longer = _repeated_runs(crowded, min_words, (prefix_words + min_words + 1) // 2, tree_slices)
+        masks = masks.union(longer.groupBy(F.col("text_key").alias("slice"))
+                            .agg(F.bit_or(F.expr("shiftleft(mask, start)")).alias("mask")))
     marked = stored(owners.select("anchor", "slice", F.col("owner.doc_id").alias("first_doc"))
-                    .join(masks, ["anchor", "slice"], "left"), "marked-slices")
+                    .join(masks, "slice", "left"), "marked-slices")
     whole = F.expr("shiftrightunsigned(-1L, 64 - runs)")
     return (found.join(marked, ["anchor", "slice"])
             .withColumn("mask", F.when(F.col("doc_id") > F.col("first_doc"), whole)

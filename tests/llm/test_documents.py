@@ -10,11 +10,12 @@ import time
 import numpy as np
 import pytest
 
-from fleetpulse.llm import jaccard_join, language_id, mixing, toxicity
+from fleetpulse.llm import jaccard_join, language_id, mixing, substring_dedup, toxicity
 from fleetpulse.llm.decontamination import find_leaks, without_leaks
 from fleetpulse.llm.license_scan import notices, scan
 from fleetpulse.llm.lm_scores import language_model_scores
 from fleetpulse.llm.substring_dedup import remove_repeats
+from fleetpulse.llm.tables import stored
 
 # Columns that clash with names the operators add or use inside.
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, start int, toxicity string, anchor int"
@@ -65,6 +66,23 @@ def test_repeated_runs_are_cut_like_brute_force(docs, tree_slices):
     assert all(r.n_removed == 0 for r in got if r.doc_id is None)
 
 
+def test_text_around_a_frequent_phrase_is_not_compared_run_by_run(spark, monkeypatch):
+    """Made-up documents share one phrase that is too short to be cut."""
+    sizes = []
+
+    def counted(df, purpose):
+        table = stored(df, purpose)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(substring_dedup, "stored", counted)
+    phrase = " ".join(f"same{i}" for i in range(14))
+    texts = [" ".join(f"a{d}x{i}" for i in range(45)) + f" {phrase} " + " ".join(f"b{d}x{i}" for i in range(45)) for d in range(40)]
+    got = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 50, tree_slices=5)
+    assert [r.n_removed for r in got.collect()] == [0] * 40
+    assert max(sizes) == sizes[0]  # no step has more rows than the texts have slices
+
+
 @pytest.mark.parametrize("k,percent,paired", [(4, 85, 32), (5, 80, 2), (3, 50, 32)])
 def test_similar_documents_match_all_pairs(docs, monkeypatch, k, percent, paired):
     monkeypatch.setattr(jaccard_join, "PAIRED_SETS", paired)
