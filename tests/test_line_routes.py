@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from fleetpulse.functions.geodesic import vincenty_miles
+from fleetpulse.operators import line_routes as routes_module
 from fleetpulse.operators.journeys import KEY, preprocess_locations
 from fleetpulse.operators.line_routes import line_routes
 from fleetpulse.operators.service_quality import located_reports
@@ -69,3 +70,37 @@ def test_equal_and_single_journeys(spark):
     same = [(journey, minute, 10.0 + minute * 0.001, 0.0) for journey in range(3) for minute in range(5)]
     assert len(check_routes(made_reports(spark, same))) == 1
     assert len(check_routes(made_reports(spark, same[:5]))) == 1
+
+
+def spread_out(spark, journeys, metres):
+    """Made-up tracks in a plane, with their mean distances to each other: parallel streets of random spacing."""
+    rng = np.random.default_rng(7)
+    tracks = [np.stack([np.arange(20) * 300.0 + rng.normal() * 50, np.full(20, rng.normal() * metres), np.full(20, 6.3e6)], axis=1)
+              for _ in range(journeys)]
+    one_way = np.array([[np.sqrt(((a[:, None] - b) ** 2).sum(axis=2)).min(axis=1).mean() for b in tracks] for a in tracks])
+    rows = [("L", f"j{i}", [tuple(map(float, p)) for p in track]) for i, track in enumerate(tracks)]
+    made = spark.createDataFrame(rows, f"line string, {KEY} string, track array<struct<x:double,y:double,z:double>>")
+    return made, (one_way + one_way.T).sum(axis=1) / 2 / (journeys - 1)
+
+
+@pytest.mark.parametrize("width", [400.0, 60.0])
+def test_costs_are_within_their_error(spark, width):
+    made, costs = spread_out(spark, 30, 500.0)
+    lines = spark.createDataFrame([("L", 30, width)], "line string, journeys long, width double")
+    for r in routes_module.journey_costs(made, lines).collect():
+        assert abs(r.cost - costs[int(r[KEY][1:])]) <= r.error + 0.01 and r.error < width
+
+
+def test_cubes_are_only_as_small_as_needed(spark, monkeypatch):
+    """Journeys that are hundreds of metres apart need no cubes of a few metres, whose number grows with the journeys."""
+    made, costs = spread_out(spark, 30, 1000.0)
+    widths, journey_costs = [], routes_module.journey_costs
+
+    def noted(tracks, lines):
+        widths.extend(r.width for r in lines.collect())
+        return journey_costs(tracks, lines)
+
+    monkeypatch.setattr(routes_module, "journey_costs", noted)
+    (chosen,) = routes_module.central_journeys(made).collect()
+    assert costs[int(chosen[KEY][1:])] <= 1.1 * costs.min() + 1.6
+    assert min(widths) >= 0.1 * costs.min()
