@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.operators.journeys import DEDUP_COLUMNS, KEY, dedup_reports_early, with_departure_hour, with_journey_keys
+from fleetpulse.operators.journeys import DEDUP_COLUMNS, KEY, dedup_reports_early, spread, with_departure_hour, with_journey_keys
 from fleetpulse.schemas import LOCATION
 
 GAP_MINUTES = 30
 VEHICLE = ["operator_ref", "vehicle_ref"]
+MOMENT = ["timestamp", "line_ref"]  # copies of a report share these
+COPY_PARTS = 32
 REPORTS = ("id long, hour timestamp, timestamp timestamp, line_ref string, direction_ref string, vehicle_lat double, vehicle_lon double, "
            f"vehicle_bearing double, operator_ref string, vehicle_ref string, {KEY} string, batch long, report_date date")
 SPELLS = ("operator_ref string, vehicle_ref string, shift_start timestamp, shift_end timestamp, num_reports long, "
@@ -34,9 +36,15 @@ def daily_spells(reports: DataFrame) -> DataFrame:
     """The spells of each vehicle within each day, from all reports of those days.
 
     Reports served again count once, as everywhere; which copy counts decides the vehicle.
+    The number of reports decides the number of tasks. Copies are first removed within parts
+    of them, so that a flood of copies of one report is spread over many tasks.
     """
-    known = reports.transform(dedup_reports_early).where("operator_ref is not null and vehicle_ref is not null")
+    total = reports.count()
+    parts = reports.withColumn("part", F.pmod("id", F.lit(COPY_PARTS))).transform(spread, total, ["part", *MOMENT])
+    fewer = parts.transform(dedup_reports_early, ["part"]).drop("part").transform(spread, total, MOMENT)
     vehicle = ["report_date", *VEHICLE]
+    known = (fewer.transform(dedup_reports_early).where("operator_ref is not null and vehicle_ref is not null")
+             .transform(spread, total, vehicle))
     return (_in_spells(known, vehicle, "timestamp", "timestamp").groupBy(*vehicle, "_spell")
             .agg(F.min("timestamp").alias("shift_start"), F.max("timestamp").alias("shift_end"),
                  F.count(F.lit(1)).alias("num_reports"), F.collect_set(KEY).alias("journeys")).drop("_spell"))

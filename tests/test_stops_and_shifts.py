@@ -7,8 +7,10 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpulse.functions.geodesic import vincenty_miles
+from fleetpulse.operators import journeys as journeys_module
 from fleetpulse.operators import stop_places as stop_places_module
 from fleetpulse.operators.arrivals import arrival_forecast, remaining_minutes
 from fleetpulse.operators.journeys import (DEPARTURE, KEY, dedup_reports, journey_segments, preprocess_locations,
@@ -171,3 +173,17 @@ def test_blocks_spare_cubes_without_losing_one(spark):
     got = {r.cube for r in stop_places_module._hopeful_cubes(cubes, lambda near: near >= 9).collect()}
     near = {number(*c) for c in crowd if sum(max(abs(a - b) for a, b in zip(c, d)) <= 2 for d in crowd) >= 9}
     assert near <= got <= {number(*c) for c in crowd}
+
+
+def test_tasks_of_shifts_do_not_grow(spark, monkeypatch):
+    """Made-up reports, a third of them copies of a single one: more reports make more tasks, not larger ones."""
+    monkeypatch.setattr(journeys_module, "REPORTS_A_TASK", 100)
+    rows = [(i % 40, i // 40, 50.0, 1.0) for i in range(4000)] + [(0, 0, 50.0, 1.0)] * 2000
+    reports = (made_reports(spark, rows).transform(with_departure_hour).transform(with_journey_keys)
+               .withColumn("report_date", F.to_date("timestamp")))
+    monkeypatch.setattr(shifts, "spread", lambda df, *args: steps.append(journeys_module.spread(df, *args)) or steps[-1])
+    steps = []
+    spells = shifts.daily_spells(reports)
+    assert sum(r.num_reports for r in spells.collect()) == 4000
+    assert [step.rdd.getNumPartitions() for step in steps] == [60, 60, 60]
+    assert max(r["count"] for r in steps[0].groupBy(F.spark_partition_id()).count().collect()) < 600
